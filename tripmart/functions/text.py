@@ -34,7 +34,7 @@ def parse_decimal_comma(s: Column) -> Column:
     return F.regexp_replace(s, ",", ".").try_cast("double")
 
 
-def _strip_zeros(s: Column, keep_one: bool) -> Column:
+def strip_fraction_zeros(s: Column, keep_one: bool) -> Column:
     """Drop trailing fraction zeros of plain decimal text (and a bare point)."""
     stripped = F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1")
     if keep_one:
@@ -52,13 +52,13 @@ def mask_amount(x: Column, decimals: int) -> Column:
     """
     exact = x.cast("decimal(18,3)")
     rounded = F.bround(exact, decimals).cast(f"decimal(18,{decimals})")
-    return _strip_zeros(rounded.cast("string"), keep_one=False)
+    return strip_fraction_zeros(rounded.cast("string"), keep_one=False)
 
 
 def mask_minutes(m: Column) -> Column:
     """Minutes with 1 to 10 decimals and a decimal comma: 1/3 gives '0,3333333333'."""
     text = m.cast("decimal(30,10)").cast("string")
-    return F.translate(_strip_zeros(text, keep_one=True), ".", ",")
+    return F.translate(strip_fraction_zeros(text, keep_one=True), ".", ",")
 
 
 def mask_integer(x: Column) -> Column:
