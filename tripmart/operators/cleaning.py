@@ -44,6 +44,24 @@ _MONEY_GREEN = [
 ]
 
 
+def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Drops the named columns (names that are absent are ignored)."""
+    return df.drop(*names)
+
+
+def retype_columns(df: DataFrame, spec: dict[str, tuple[str, str]]) -> DataFrame:
+    """Renames and casts by specification, keeping only the specified columns.
+
+    ``spec`` maps each output name to (source column, Spark SQL type).
+    """
+    return df.select(*[F.col(src).cast(dtype).alias(out) for out, (src, dtype) in spec.items()])
+
+
+def align_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Puts a branch into the shared column order and drops every other column."""
+    return df.select(*names)
+
+
 def add_calendar(df: DataFrame, date_col: str = "Date") -> DataFrame:
     """Adds the emitted calendar columns computed from ``date_col``."""
     d = F.col(date_col)
@@ -85,20 +103,9 @@ def conform_green(raw: DataFrame) -> DataFrame:
             "DO_zone": c("dropoff_Zone"),
         }
     )
-    d = c("Date")
-    cols.update(
-        {
-            "FiscalYear": cal.fiscal_year(d),
-            "FiscalQuarter": cal.fiscal_quarter(d),
-            "FiscalMonthNumber": cal.month_number(d),
-            "DayOfWeek": cal.day_of_week(d),
-            "DayName": cal.day_name(d),
-            "FiscalMonthName": cal.month_name(d),
-            "DayOfMonthNumber": cal.day_of_month(d),
-            "VendorID": c("vendorid").cast("int"),
-        }
-    )
-    return raw.select(*[cols[n].alias(n) for n in CONFORMED_COLUMNS])
+    cols["VendorID"] = c("vendorid").cast("int")
+    conformed = add_calendar(raw.select(*[e.alias(n) for n, e in cols.items()]), "Date")
+    return align_columns(conformed, CONFORMED_COLUMNS)
 
 
 def conform_yellow(raw: DataFrame) -> DataFrame:
@@ -136,7 +143,7 @@ def conform_yellow(raw: DataFrame) -> DataFrame:
         "DayOfMonthNumber": c("DayOfMonthNumber"),
         "VendorID": c("VendorID").cast("int"),
     }
-    return raw.select(*[cols[n].alias(n) for n in CONFORMED_COLUMNS])
+    return align_columns(raw.select(*[e.alias(n) for n, e in cols.items()]), CONFORMED_COLUMNS)
 
 
 def has_boroughs(df: DataFrame) -> Column:
@@ -154,6 +161,16 @@ def append_feeds(head: DataFrame, tail: DataFrame) -> DataFrame:
     return head.unionByName(tail)
 
 
+def normalize_times(conformed: DataFrame) -> DataFrame:
+    """Adds ``time_PU``/``time_DO`` (clock text cut to eight characters) and drops the raw times."""
+    return conformed.withColumns(
+        {
+            "time_PU": clock.truncate_time(F.col("PU_time")),
+            "time_DO": clock.truncate_time(F.col("DO_time")),
+        }
+    ).drop("PU_time", "DO_time")
+
+
 def add_duration(conformed: DataFrame, midnight: str = "signed") -> DataFrame:
     """Cuts clock texts and adds the trip duration in seconds and minutes.
 
@@ -163,15 +180,13 @@ def add_duration(conformed: DataFrame, midnight: str = "signed") -> DataFrame:
     """
     if midnight not in ("signed", "wrap"):
         raise ValueError(f"midnight must be 'signed' or 'wrap', not {midnight!r}")
-    time_pu = clock.truncate_time(F.col("PU_time"))
-    time_do = clock.truncate_time(F.col("DO_time"))
-    secs = clock.duration_seconds(clock.seconds_of_day(time_pu), clock.seconds_of_day(time_do))
+    timed = normalize_times(conformed)
+    secs = clock.duration_seconds(
+        clock.seconds_of_day(F.col("time_PU")), clock.seconds_of_day(F.col("time_DO"))
+    )
     if midnight == "wrap":
         secs = clock.wrapped_seconds(secs)
-    out = conformed.withColumns({"time_PU": time_pu, "time_DO": time_do}).withColumn(
-        "durata_viaggio_secondi", secs
-    )
-    out = out.withColumn(
+    out = timed.withColumn("durata_viaggio_secondi", secs).withColumn(
         "durata_viaggio_minuti", clock.duration_minutes(F.col("durata_viaggio_secondi"))
     )
     extra = [c for c in out.columns if c not in CLEAN_COLUMNS and c not in ("PU_time", "DO_time")]

@@ -214,16 +214,56 @@ def lookup_key(
     return joined.drop(*[f"_lk_{c}" for c in on.values()])
 
 
+def add_row_id(df: DataFrame, name: str) -> DataFrame:
+    """Adds a unique 64-bit id per row (unique within one evaluation of ``df``)."""
+    return df.withColumn(name, F.monotonically_increasing_id())
+
+
+# Alternate column names some star copies use, mapped to the canonical ones.
+STAR_ALTERNATE_NAMES = {
+    "id_zona_pickup": "fk_zona_pickup",
+    "id_zona_dropoff": "fk_zona_dropoff",
+    "FiscalMonthName": "nome_mese",
+}
+
+
+def normalize_star_types(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Casts keys to long, measures to double and labels to string before joining.
+
+    Alternate names of the fact's zone keys and of the month name attribute
+    are renamed to the canonical ones, so stars loaded from other formats
+    (for example Arrow IPC files) join like the stored Parquet star.
+    """
+    keys = {s.key for s in DIMENSIONS} | {s.fact_key for s in DIMENSIONS} | {"id_corsa", "id_originale"}
+    out = {}
+    for name, df in star.items():
+        cols = []
+        for f in df.schema.fields:
+            target = STAR_ALTERNATE_NAMES.get(f.name, f.name)
+            if name != "fatt_corsa_taxi" and f.name.startswith("id_zona"):
+                target = f.name
+            c = F.col(f"`{f.name}`")
+            if target in keys:
+                c = c.cast("long")
+            elif f.dataType.typeName() in ("double", "float", "decimal"):
+                c = c.cast("double")
+            elif f.dataType.typeName() == "string":
+                c = c.cast("string")
+            cols.append(c.alias(target))
+        out[name] = df.select(*cols)
+    return out
+
+
 def trip_natural_keys(clean: DataFrame) -> DataFrame:
     """Clean trips with a row id and the natural columns of every dimension.
 
     Natural columns are prefixed with the dimension name to keep them apart.
     """
-    cols = {"id_originale": F.monotonically_increasing_id()}
+    cols = {}
     for spec in DIMENSIONS:
         for n, e in spec.trip_columns().items():
             cols[f"{spec.name}__{n}"] = e
-    return clean.withColumns(cols)
+    return add_row_id(clean, "id_originale").withColumns(cols)
 
 
 def build_fact(clean: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None) -> DataFrame:
@@ -251,8 +291,8 @@ def build_fact(clean: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str,
         "Improvement_surcharge": F.col("Improvement_surcharge"),
         "Total_amount": F.col("Total_amount"),
     }
-    keyed = trips.select(
-        F.monotonically_increasing_id().alias("id_corsa"),
+    keyed = add_row_id(trips, "id_corsa").select(
+        F.col("id_corsa"),
         F.col("id_originale"),
         *[F.col(s.fact_key) for s in DIMENSIONS],
         *[e.alias(n) for n, e in measures.items()],

@@ -19,7 +19,7 @@ groups cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import clock_hour, clock_minute, day_part
@@ -116,24 +116,66 @@ def clean_trip_view(clean: DataFrame, dates: DataFrame | None = None, with_dates
     )
 
 
-def star_trip_view(star: dict[str, DataFrame], dims: list[str] | None = None) -> DataFrame:
-    """Trip view of a stored star: the fact left-joined to the named dimensions.
+def join_dim(fact: DataFrame, star: dict[str, DataFrame], name: str, how: str = "left") -> DataFrame:
+    """Joins one dimension to the fact on its key, adding its view columns.
+
+    ``how="inner"`` drops facts whose key is NULL or unmatched; ``"left"``
+    keeps them with NULL attributes.  The dimension is broadcast behind a
+    row-count check.
+    """
+    spec = DIMENSIONS_BY_NAME[name]
+    mapping = _VIEW_FROM_DIM[name]
+    d = star[name].select(
+        F.col(spec.key).alias(f"_k_{name}"), *[F.col(src).alias(dst) for dst, src in mapping.items()]
+    )
+    d = maybe_broadcast(d)
+    return fact.join(d, fact[spec.fact_key] == d[f"_k_{name}"], how).drop(f"_k_{name}")
+
+
+def star_trip_view(star: dict[str, DataFrame], dims: list[str] | None = None, how: str = "left") -> DataFrame:
+    """Trip view of a stored star: the fact joined to the named dimensions.
 
     Only the requested dimensions are joined, so a mart reads what it uses.
+    With ``how="inner"`` this is the inner star join of the SQL marts; with
+    ``"left"`` the left star join that keeps unresolved trips.
     """
-    fact = star["fatt_corsa_taxi"]
-    view = fact
+    view = star["fatt_corsa_taxi"]
     for name in dims or list(_VIEW_FROM_DIM):
-        spec = DIMENSIONS_BY_NAME[name]
-        mapping = _VIEW_FROM_DIM[name]
-        d = star[name].select(
-            F.col(spec.key).alias(f"_k_{name}"), *[F.col(src).alias(dst) for dst, src in mapping.items()]
-        )
-        d = maybe_broadcast(d)
-        view = view.join(d, view[spec.fact_key] == d[f"_k_{name}"], "left").drop(f"_k_{name}")
+        view = join_dim(view, star, name, how)
     return view
 
 
+def count_by(df: DataFrame, keys: list, alias: str = "numero_corse") -> DataFrame:
+    """Rows per group; NULL keys form a group."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
+
+
+def mean_by(df: DataFrame, keys: list, measure: str, alias: str) -> DataFrame:
+    """Mean of ``measure`` per group, NULL measures ignored."""
+    return df.groupBy(*keys).agg(F.avg(measure).cast("double").alias(alias))
+
+
+def aggregate_by(df: DataFrame, keys: list, measures: dict[str, tuple[str, str | None]]) -> DataFrame:
+    """Several aggregates per group in one pass.
+
+    ``measures`` maps output names to (function, column): ``("count", None)``,
+    ``("avg", col)``, ``("sum", col)``, ``("min", col)`` or ``("max", col)``.
+    """
+    funcs = {"avg": F.avg, "sum": F.sum, "min": F.min, "max": F.max}
+    aggs = []
+    for out, (fn, col) in measures.items():
+        if fn == "count":
+            aggs.append(F.count(F.lit(1) if col is None else F.col(col)).alias(out))
+        else:
+            aggs.append(funcs[fn](F.col(col)).alias(out))
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def sort_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Ascending global sort, NULLs first."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def _avg(col: str, alias: str) -> Column:
     return F.avg(F.col(col)).cast("double").alias(alias)
 
@@ -288,5 +330,113 @@ LEFT_MARTS = {
 
 def mart_from_star(star: dict[str, DataFrame], name: str) -> DataFrame:
     """Runs a named mart over a stored star, joining only the dimensions it reads."""
-    fn, dims = {**INNER_MARTS, **LEFT_MARTS}[name]
-    return fn(star_trip_view(star, dims))
+    if name in INNER_MARTS:
+        fn, dims = INNER_MARTS[name]
+        return fn(star_trip_view(star, dims, how="inner"))
+    fn, dims = LEFT_MARTS[name]
+    return fn(star_trip_view(star, dims, how="left"))
+
+
+# --- Date marts straight from clean trips: aggregate first, then attach dates ----
+
+
+def date_rollup(
+    trips: DataFrame,
+    keys: dict[str, Column],
+    counted: Column,
+    how: str,
+    month_alias: str = "nome_mese",
+    count_alias: str = "numero_corse",
+    avg_alias: str | None = None,
+    avg_of: str = "Total_amount",
+) -> DataFrame:
+    """Trips (and a mean) per date month name and ``keys``, in one scan of ``trips``.
+
+    ``trips`` are clean trips.  One hash aggregation groups them by date, the
+    date dimension's priority columns and the mart keys (NULL for trips not
+    ``counted``), counting only counted trips.  Because the priority columns
+    follow the date, this pre-aggregate has about one row per date and key
+    combination.  The date attributes are then chosen from the same
+    pre-aggregate, exactly as the date dimension chooses them, joined to the
+    counted groups (``how`` is ``inner`` or ``left``) and rolled up by month
+    name.  Trips are scanned and shuffled once, as partial aggregates; the
+    date choice is a window over the pre-aggregate, partitioned by date, whose
+    groups are bounded by the key combinations of one day, not by its trips.
+    """
+    from tripmart.operators.dimensions import DATE_ATTRIBUTES, DATE_PRIORITY
+
+    prio = [F.col(p) for p in DATE_PRIORITY]
+    key_cols = [F.when(counted, e).alias(n) for n, e in keys.items()]
+    aggs = [F.count(F.when(counted, 1)).alias("_n")]
+    if avg_alias:
+        value = F.col(avg_of)
+        aggs += [F.sum(F.when(counted, value)).alias("_s"), F.count(F.when(counted, value)).alias("_c")]
+    pre = trips.groupBy(F.col("Date"), *prio, *key_cols).agg(*aggs)
+
+    attrs = [src for _, src in DATE_ATTRIBUTES]
+    order = list(dict.fromkeys([*DATE_PRIORITY, *attrs]))
+    best = F.min(F.struct(*[F.col(c) for c in order])).over(Window.partitionBy("Date"))
+    month = F.when(F.col("Date").isNotNull(), best.getField("FiscalMonthName"))
+    joined = pre.withColumn("_month", month).where(F.col("_n") > 0)
+    if how == "inner":
+        joined = joined.where(F.col("Date").isNotNull())
+    out = [F.sum("_n").cast("long").alias(count_alias)]
+    if avg_alias:
+        out.append(F.try_divide(F.sum("_s"), F.sum("_c")).cast("double").alias(avg_alias))
+    return joined.groupBy(F.col("_month").alias(month_alias), *keys).agg(*out)
+
+
+def _taxi_key() -> Column:
+    taxi_ok = F.col("TaxiColor").isNotNull() & code_int(F.col("Trip_type")).isNotNull()
+    return F.when(taxi_ok, F.col("TaxiColor"))
+
+
+def _pu_zone_key() -> Column:
+    pu_ok = _all_present([code_int(F.col("PU_location_ID")), F.col("PU_borough"), F.col("PU_zone")])
+    return F.when(pu_ok, F.col("PU_zone"))
+
+
+def _abs_minutes_positive() -> Column:
+    return F.abs(F.col("durata_viaggio_minuti")) > 0
+
+
+def trips_by_month_clean(clean: DataFrame) -> DataFrame:
+    """Mart 1 from clean trips: trips whose date resolves, per month name."""
+    return date_rollup(clean, {}, F.col("Date").isNotNull(), "inner")
+
+
+def trip_summary_clean(clean: DataFrame) -> DataFrame:
+    """Mart 6 from clean trips."""
+    keys = {
+        "taxi_color": _taxi_key(),
+        "payment_type": code_int(F.col("Payment_type")),
+        "zone": _pu_zone_key(),
+    }
+    resolved = _abs_minutes_positive() & F.col("Date").isNotNull()
+    for e in keys.values():
+        resolved = resolved & e.isNotNull()
+    out = date_rollup(clean, keys, resolved, "inner", avg_alias="avg_importo")
+    return out.select("nome_mese", "taxi_color", "payment_type", "zone", "numero_corse", "avg_importo").orderBy(
+        F.col("nome_mese").asc_nulls_first()
+    )
+
+
+def trips_by_month_left_clean(clean: DataFrame) -> DataFrame:
+    """Mart 1, left form, from clean trips."""
+    out = date_rollup(
+        clean, {}, _abs_minutes_positive(), "left", month_alias="FiscalMonthName", count_alias="len"
+    )
+    return out.orderBy(F.col("FiscalMonthName").asc_nulls_first())
+
+
+def trip_summary_left_clean(clean: DataFrame) -> DataFrame:
+    """Mart 6, left form, from clean trips: unresolved attributes form NULL groups."""
+    keys = {
+        "taxi_color": _taxi_key(),
+        "payment_type": code_int(F.col("Payment_type")).cast("string"),
+        "zone": _pu_zone_key(),
+    }
+    out = date_rollup(clean, keys, _abs_minutes_positive(), "left", avg_alias="avg_importo")
+    return out.select("nome_mese", "taxi_color", "payment_type", "zone", "avg_importo", "numero_corse").orderBy(
+        F.col("nome_mese").asc_nulls_first()
+    )

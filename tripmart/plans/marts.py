@@ -1,9 +1,9 @@
 """Mart jobs over the feeds: the six star marts in inner and left form, and
 further analyses of clean trips.
 
-Each job cleans the feeds lazily and aggregates in the same pass; the only
-extra work is the small date dimension, materialized once so that its size
-is known before it is broadcast.
+Each job cleans the feeds lazily and aggregates in the same pass.  Marts that
+report the date dimension's month name aggregate first and attach the month
+names to the aggregated groups, so the feeds are still scanned once.
 """
 
 from __future__ import annotations
@@ -15,78 +15,67 @@ from tripmart.functions import calendar as cal
 from tripmart.functions.clock import clock_hour, day_part, wrapped_seconds
 from tripmart.functions.text import code_int
 from tripmart.operators import marts as m
-from tripmart.operators.dimensions import date_members
 from tripmart.plans import inputs
 from tripmart.sources.tables import read_zones
 
 
-def materialized_dates(clean: DataFrame) -> DataFrame:
-    """Date dimension members, checkpointed so size check and join share one run."""
-    from tripmart.config import checkpoint_dir
-
-    checkpoint_dir(clean.sparkSession)
-    return date_members(clean).checkpoint(eager=True)
-
-
-def trip_view(spark: SparkSession, base: str, with_dates: bool = True) -> DataFrame:
-    clean = inputs.clean_trips(spark, base)
-    if not with_dates:
-        return m.clean_trip_view(clean, with_dates=False)
-    return m.clean_trip_view(clean, materialized_dates(clean))
+def trip_view(spark: SparkSession, base: str) -> DataFrame:
+    """Star view of clean trips for marts that read no date attribute."""
+    return m.clean_trip_view(inputs.clean_trips(spark, base), with_dates=False)
 
 
 # --- The six marts, inner-join form -------------------------------------------
 
 
 def trips_by_month(spark: SparkSession, base: str) -> DataFrame:
-    return m.trips_by_month(trip_view(spark, base))
+    return m.trips_by_month_clean(inputs.clean_trips(spark, base))
 
 
 def avg_total_by_pickup_zone(spark: SparkSession, base: str) -> DataFrame:
-    return m.avg_total_by_pickup_zone(trip_view(spark, base, with_dates=False))
+    return m.avg_total_by_pickup_zone(trip_view(spark, base))
 
 
 def avg_duration_by_color(spark: SparkSession, base: str) -> DataFrame:
-    return m.avg_duration_by_color(trip_view(spark, base, with_dates=False))
+    return m.avg_duration_by_color(trip_view(spark, base))
 
 
 def avg_tip_by_payment(spark: SparkSession, base: str) -> DataFrame:
-    return m.avg_tip_by_payment(trip_view(spark, base, with_dates=False))
+    return m.avg_tip_by_payment(trip_view(spark, base))
 
 
 def trips_by_dropoff_borough(spark: SparkSession, base: str) -> DataFrame:
-    return m.trips_by_dropoff_borough(trip_view(spark, base, with_dates=False))
+    return m.trips_by_dropoff_borough(trip_view(spark, base))
 
 
 def trip_summary(spark: SparkSession, base: str) -> DataFrame:
-    return m.trip_summary(trip_view(spark, base))
+    return m.trip_summary_clean(inputs.clean_trips(spark, base))
 
 
 # --- The six marts, left-join form --------------------------------------------
 
 
 def trips_by_month_left(spark: SparkSession, base: str) -> DataFrame:
-    return m.trips_by_month_left(trip_view(spark, base))
+    return m.trips_by_month_left_clean(inputs.clean_trips(spark, base))
 
 
 def avg_total_by_pickup_zone_left(spark: SparkSession, base: str) -> DataFrame:
-    return m.avg_total_by_pickup_zone_left(trip_view(spark, base, with_dates=False))
+    return m.avg_total_by_pickup_zone_left(trip_view(spark, base))
 
 
 def avg_duration_by_color_left(spark: SparkSession, base: str) -> DataFrame:
-    return m.avg_duration_by_color_left(trip_view(spark, base, with_dates=False))
+    return m.avg_duration_by_color_left(trip_view(spark, base))
 
 
 def avg_tip_by_payment_left(spark: SparkSession, base: str) -> DataFrame:
-    return m.avg_tip_by_payment_left(trip_view(spark, base, with_dates=False))
+    return m.avg_tip_by_payment_left(trip_view(spark, base))
 
 
 def trips_by_dropoff_borough_left(spark: SparkSession, base: str) -> DataFrame:
-    return m.trips_by_dropoff_borough_left(trip_view(spark, base, with_dates=False))
+    return m.trips_by_dropoff_borough_left(trip_view(spark, base))
 
 
 def trip_summary_left(spark: SparkSession, base: str) -> DataFrame:
-    return m.trip_summary_left(trip_view(spark, base))
+    return m.trip_summary_left_clean(inputs.clean_trips(spark, base))
 
 
 # --- Further analyses of clean trips --------------------------------------------
@@ -248,19 +237,19 @@ def tip_rate_by_payment_and_color(spark: SparkSession, base: str) -> DataFrame:
 def top_pickup_zones(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` pickup locations with the most clean trips.
 
-    Locations are aggregated first (one row per location id); the global rank
-    then runs over that bounded list only.
+    Locations are aggregated first (one row per location id), then a
+    distributed top-k keeps ``k`` rows per task before the final merge; the
+    rank is numbered over those ``k`` rows only.
     """
     clean = inputs.clean_trips(spark, base)
     loc = code_int(F.col("PU_location_ID"))
     per = clean.where(loc.isNotNull()).groupBy(loc.alias("location_id")).agg(
         _count(), _avg("Total_amount", "media_importo")
     )
-    w = Window.orderBy(F.col("numero_corse").desc(), F.col("location_id").asc())
-    ranked = per.withColumn("rank_no", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank_no") <= k).select(
-        "rank_no", "location_id", "numero_corse", "media_importo"
-    )
+    order = [F.col("numero_corse").desc(), F.col("location_id").asc()]
+    top = per.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank_no", "location_id", "numero_corse", "media_importo")
 
 
 def revenue_by_borough_month(spark: SparkSession, base: str) -> DataFrame:
