@@ -9,7 +9,7 @@ fact is built without shuffling trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.config import fresh_dir
@@ -19,19 +19,41 @@ from tripmart.schemas import FACT_NAME
 from tripmart.sources.star import read_star, write_table
 
 
-def build_star(spark: SparkSession, clean: DataFrame, base: str) -> dict[str, DataFrame]:
-    """Writes the star of ``clean`` under ``base`` and returns the stored tables."""
+def write_counted(df: DataFrame, path: str) -> int:
+    """Overwrites a Parquet table and returns its row count, observed during the write."""
+    obs = Observation()
+    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    return int(obs.get["rows"])
+
+
+def build_star(
+    spark: SparkSession,
+    clean: DataFrame,
+    base: str,
+    row_counts: dict[str, int] | None = None,
+    staged: bool = False,
+) -> dict[str, DataFrame]:
+    """Writes the star of ``clean`` under ``base`` and returns the stored tables.
+
+    Unless ``staged`` says that ``clean`` already reads a stored table, it is
+    first written once as Parquet, so the nine table builds read that stage
+    rather than recomputing the cleaning.  When ``row_counts`` is given it
+    receives each written table's row count.
+    """
     base = base.rstrip("/")
-    stage = f"{base}/_clean_stage"
-    clean.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
+    if not staged:
+        stage = f"{base}/_clean_stage"
+        clean.write.mode("overwrite").parquet(stage)
+        clean = spark.read.parquet(stage)
+    staged_clean = clean
     stored: dict[str, DataFrame] = {}
     rows: dict[str, int] = {}
     for spec in dims.DIMENSIONS:
-        write_table(dims.build_dimension(staged, spec), f"{base}/{spec.name}")
+        rows[spec.name] = write_counted(dims.build_dimension(staged_clean, spec), f"{base}/{spec.name}")
         stored[spec.name] = spark.read.parquet(f"{base}/{spec.name}")
-        rows[spec.name] = stored[spec.name].count()
-    write_table(dims.build_fact(staged, stored, rows), f"{base}/{FACT_NAME}")
+    rows[FACT_NAME] = write_counted(dims.build_fact(staged_clean, stored, rows), f"{base}/{FACT_NAME}")
+    if row_counts is not None:
+        row_counts.update(rows)
     return read_star(spark, base)
 
 
