@@ -48,3 +48,16 @@ def test_keys_do_not_depend_on_partitioning(spark, small):
     a = dimensions.build_dimension(clean, spec)
     b = dimensions.build_dimension(clean.repartition(7), spec)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_distributed_keys_equal_single_task_keys(spark):
+    rows = [(i % 37 if i % 11 else None, f"b{i % 5}", f"z{i}" if i % 13 else None) for i in range(2000)]
+    members = spark.createDataFrame(rows, "location_id int, borough string, zone string").dropDuplicates()
+    natural = ["location_id", "borough", "zone"]
+    one = dimensions.add_surrogate_key(members, natural, "k", distributed=False)
+    many = dimensions.add_surrogate_key(members.repartition(9), natural, "k", distributed=True)
+    assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
+    # Brute force: the key is the member's position in natural-key order, NULLs first.
+    expected = sorted({r for r in rows}, key=lambda r: tuple((x is not None, x or 0 if i == 0 else x or "") for i, x in enumerate(r)))
+    got = {tuple(r[:3]): r[3] for r in many.collect()}
+    assert [got[r] for r in expected] == list(range(len(expected)))

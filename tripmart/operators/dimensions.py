@@ -1,10 +1,11 @@
 """Star schema: dimension members, surrogate keys, key lookups and the fact.
 
-Dimensions hold the distinct natural keys of clean trips.  Every dimension is
-bounded by its domain (calendar days, location ids and their spellings,
-clock minutes, a handful of codes), so after the distributed ``distinct`` it
-is small: keys are dense ranks by natural key, computed on that small result,
-which makes them deterministic for a given input.
+Dimensions hold the distinct natural keys of clean trips, found with a
+distributed ``distinct``.  Keys are dense ranks by natural key, which makes
+them deterministic for a given input.  Dimensions over closed domains
+(calendar days, clock minutes, codes) are ranked in one task; the zone
+dimensions, whose free-text spellings can grow with the data, are ranked
+with a distributed range-partitioned numbering.
 
 The fact resolves each key by a left equi-join on the natural columns with
 plain ``=``, so a NULL natural value never matches.  A dimension is broadcast
@@ -38,6 +39,9 @@ class DimensionSpec:
     fact_key: str
     natural: tuple[str, ...]
     drop_incomplete: bool = False
+    # True when the members can grow with the data (free-text spellings), so
+    # keys must be ranked without gathering the members in one task.
+    open_domain: bool = False
 
     def trip_columns(self) -> dict[str, Column]:
         return _TRIP_NATURAL[self.name]()
@@ -72,10 +76,10 @@ _TRIP_NATURAL = {
 
 DATE_DIM = DimensionSpec("dim_data", "id_data", "id_data", ("data",))
 ZONE_PICKUP_DIM = DimensionSpec(
-    "dim_zona_pickup", "id_zona_pickup", "fk_zona_pickup", ("location_id", "borough", "zone"), True
+    "dim_zona_pickup", "id_zona_pickup", "fk_zona_pickup", ("location_id", "borough", "zone"), True, True
 )
 ZONE_DROPOFF_DIM = DimensionSpec(
-    "dim_zona_dropoff", "id_zona_dropoff", "fk_zona_dropoff", ("location_id", "borough", "zone"), True
+    "dim_zona_dropoff", "id_zona_dropoff", "fk_zona_dropoff", ("location_id", "borough", "zone"), True, True
 )
 TIME_PICKUP_DIM = DimensionSpec(
     "dim_tempo_pickup", "id_tempo_pickup", "id_tempo_pickup", ("ora_pu", "minuto_pu", "fascia_pu")
@@ -164,18 +168,39 @@ def dimension_members(clean: DataFrame, spec: DimensionSpec) -> DataFrame:
     return members.dropDuplicates()
 
 
-def add_surrogate_key(members: DataFrame, natural: list[str], key: str) -> DataFrame:
+def add_surrogate_key(members: DataFrame, natural: list[str], key: str, distributed: bool = True) -> DataFrame:
     """Dense 0-based long key ranked by the natural key, NULLs first.
 
-    The rank runs in one task over the already distinct, bounded members.
+    With ``distributed=False`` the rank is one window over all members in one
+    task, which suits closed domains (calendar days, clock minutes, codes).
+    Otherwise the ranking is distributed, so no member count has to fit one task: the
+    members are range-partitioned by the natural key, numbered within each
+    range, and shifted by the number of members in all earlier ranges.  The
+    offsets table has one row per range and is broadcast.  Ranges are ordered,
+    so the key is each member's position in natural-key order whatever the
+    range bounds are.
     """
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in natural])
-    return members.withColumn(key, (F.row_number().over(w) - 1).cast("long"))
+    order = [F.col(c).asc_nulls_first() for c in natural]
+    if not distributed:
+        return members.withColumn(key, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
+    ranged = members.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    )
+    sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    keyed = local.join(F.broadcast(offsets), "_range")
+    return keyed.withColumn(key, (F.col("_offset") + F.col("_pos") - 1).cast("long")).drop(
+        "_range", "_pos", "_offset"
+    )
 
 
 def build_dimension(clean: DataFrame, spec: DimensionSpec) -> DataFrame:
     """A dimension table: members and their surrogate key."""
-    return add_surrogate_key(dimension_members(clean, spec), list(spec.natural), spec.key)
+    return add_surrogate_key(
+        dimension_members(clean, spec), list(spec.natural), spec.key, distributed=spec.open_domain
+    )
 
 
 def maybe_broadcast(dim: DataFrame, row_count: int | None = None) -> DataFrame:
