@@ -13,14 +13,19 @@ def test_month_reload_replaces(spark, small, scratch):
     green, yellow = read_green(spark, small), read_yellow(spark, small)
     months = ["2020-02", "2019-07", None, "2020-02"]
     for m in months:
-        load_month(spark, month_batch(green, m), month_batch(yellow, m), f"{scratch}/c", f"{scratch}/r")
-    got = read_loaded(spark, f"{scratch}/c")
+        load_month(spark, month_batch(green, m), month_batch(yellow, m), f"{scratch}/t")
+    got = read_loaded(spark, f"{scratch}/t")
     clean = inputs.clean_trips(spark, small)
     d = F.col("Date")
     expected = clean.where(
         d.isNull() | (F.date_format(d, "yyyy-MM").isin("2020-02", "2019-07"))
     )
     assert_same_rows(got.collect(), expected.collect())
+    rejected = read_loaded(spark, f"{scratch}/t", "rejected")
+    expected_rejects = inputs.rejected_trips(spark, small).where(
+        d.isNull() | (F.date_format(d, "yyyy-MM").isin("2020-02", "2019-07"))
+    )
+    assert_same_rows(rejected.collect(), expected_rejects.collect())
 
 
 def test_upsert_keeps_keys(spark, small, scratch):

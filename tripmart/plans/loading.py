@@ -2,13 +2,15 @@
 
 Monthly load: each batch holds the feed rows of one calendar month (NULL
 dates form their own batch).  It is cleaned with the same rules as the full
-job and written into clean and reject tables partitioned by ``load_month``
-with dynamic partition overwrite, so reloading a month replaces exactly that
-month and a stopped load resumes by loading the remaining months again.
+job and written, in one job, into a table partitioned by ``outcome`` (clean
+or rejected) and ``load_month`` with dynamic partition overwrite: reloading a
+month replaces exactly that month's partitions, its rejects sit alongside its
+clean rows, and a stopped load resumes by loading the remaining months again.
 
 Zone upsert: new pickup zone members of a batch are appended with keys above
 the current maximum; existing members and their keys are never rewritten, and
-reloading a batch finds no new member.
+reloading a batch finds no new member.  New keys are per-task unique ids
+shifted above the maximum, so assigning them needs no global ranking.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.cleaning import clean_trips
-from tripmart.operators.dimensions import ZONE_PICKUP_DIM, add_surrogate_key, dimension_members
+from tripmart.operators.cleaning import CLEAN, DROPPED, routed_trips
+from tripmart.operators.dimensions import ZONE_PICKUP_DIM, dimension_members
 from tripmart.schemas import CLEAN_COLUMNS
 
 PARTITION_COLUMN = "load_month"
@@ -37,35 +39,36 @@ def month_batch(df: DataFrame, month: str | None) -> DataFrame:
     return df.where((d >= first) & (d < F.add_months(first, 1)))
 
 
-def load_month(
-    spark: SparkSession, green_batch: DataFrame, yellow_batch: DataFrame, clean_path: str, rejects_path: str
-) -> None:
-    """Cleans one month's batch and replaces that month in both tables."""
-    result = clean_trips(green_batch, yellow_batch)
+OUTCOME_COLUMN = "outcome"
+
+
+def load_month(spark: SparkSession, green_batch: DataFrame, yellow_batch: DataFrame, table_path: str) -> None:
+    """Cleans one month's batch and replaces that month's clean and reject partitions."""
+    routed = routed_trips(green_batch, yellow_batch).where(F.col("status") != DROPPED)
+    out = routed.select(
+        *CLEAN_COLUMNS,
+        F.col("status").alias(OUTCOME_COLUMN),
+        month_key(F.col("Date")).alias(PARTITION_COLUMN),
+    )
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        for df, path in ((result.clean, clean_path), (result.rejects, rejects_path)):
-            (
-                df.withColumn(PARTITION_COLUMN, month_key(F.col("Date")))
-                .write.mode("overwrite")
-                .partitionBy(PARTITION_COLUMN)
-                .parquet(path)
-            )
+        out.write.mode("overwrite").partitionBy(OUTCOME_COLUMN, PARTITION_COLUMN).parquet(table_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def read_loaded(spark: SparkSession, clean_path: str) -> DataFrame:
-    """The loaded clean table, 32 columns."""
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+def read_loaded(spark: SparkSession, table_path: str, outcome: str = CLEAN) -> DataFrame:
+    """The loaded clean (or rejected) trips, 32 columns; partition pruning on the outcome."""
+    table = spark.read.parquet(table_path)
+    return table.where(F.col(OUTCOME_COLUMN) == outcome).select(*CLEAN_COLUMNS)
 
 
 def upsert_zone_members(spark: SparkSession, store_path: str, batch_clean: DataFrame, exists: bool) -> None:
     """Merges a batch's complete pickup zones into the stored pickup zone dimension.
 
-    New members get keys above the stored maximum, ranked by natural key, and
-    are appended; stored rows are never rewritten.
+    New members get distinct keys above the stored maximum and are appended;
+    stored rows are never rewritten.
     """
     spec = ZONE_PICKUP_DIM
     natural = list(spec.natural)
@@ -77,6 +80,5 @@ def upsert_zone_members(spark: SparkSession, store_path: str, batch_clean: DataF
         offset = -1 if top is None else int(top)
     else:
         offset = -1
-    keyed = add_surrogate_key(members, natural, spec.key)
-    keyed = keyed.withColumn(spec.key, F.col(spec.key) + F.lit(offset + 1))
+    keyed = members.withColumn(spec.key, F.monotonically_increasing_id() + F.lit(offset + 1))
     keyed.select(*natural, spec.key).write.mode("append" if exists else "overwrite").parquet(store_path)
