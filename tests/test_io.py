@@ -59,3 +59,17 @@ def test_arrow_ipc_round_trip(spark, small, scratch):
     back = arrow_ipc.read_arrow_ipc(spark, path, batches_per_partition=2)
     assert back.rdd.getNumPartitions() > 3
     assert_same_rows(back.collect(), df.collect())
+
+
+def test_feed_csv_rejects_unparsable_field(spark, scratch):
+    import pytest
+
+    path = f"{scratch}/bad_green"
+    os.makedirs(path)
+    header = ",".join(f.name for f in csv.GREEN_SCHEMA.fields)
+    # A made-up row whose vendor field is not an integer.
+    bad = ",".join(["x"] + [""] * (len(csv.GREEN_SCHEMA.fields) - 1))
+    with open(f"{path}/part-0.csv", "w") as fh:
+        fh.write(header + "\n" + bad + "\n")
+    with pytest.raises(Exception):
+        csv.read_green_csv(spark, path).collect()
