@@ -31,6 +31,8 @@ def test_labels(spark):
     assert one(spark, cal.quarter_year_label, None, "date") is None
     assert one(spark, cal.day_name, d, "date") == "Saturday"
     assert one(spark, cal.month_name, d, "date") == "February"
+    assert one(spark, cal.day_name, None, "date") is None
+    assert one(spark, cal.month_name, None, "date") is None
 
 
 def test_clock_parsing(spark):

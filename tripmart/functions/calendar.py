@@ -11,6 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# English day names, Sunday first (the order of ``dayofweek``: 1 = Sunday).
+DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+# English month names, January first.
+MONTH_NAMES = [
+    "January",
+    "February",
+    "March",
+    "April",
+    "May",
+    "June",
+    "July",
+    "August",
+    "September",
+    "October",
+    "November",
+    "December",
+]
+
+
+def _names(values: list[str]) -> Column:
+    return F.array(*[F.lit(v) for v in values])
+
 
 def fiscal_year(d: Column) -> Column:
     """Calendar year; the fiscal year has no offset."""
@@ -47,13 +69,17 @@ def day_of_week(d: Column) -> Column:
 
 
 def day_name(d: Column) -> Column:
-    """Full English day name, e.g. ``Saturday``."""
-    return F.date_format(d, "EEEE")
+    """Full English day name, e.g. ``Saturday``.
+
+    A lookup in a literal array: cheaper per row than a date formatter and
+    independent of the session locale.
+    """
+    return F.when(d.isNotNull(), F.element_at(_names(DAY_NAMES), F.dayofweek(d)))
 
 
 def month_name(d: Column) -> Column:
     """Full English month name, e.g. ``February``."""
-    return F.date_format(d, "MMMM")
+    return F.when(d.isNotNull(), F.element_at(_names(MONTH_NAMES), F.month(d)))
 
 
 def month_year_label(d: Column) -> Column:

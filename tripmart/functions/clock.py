@@ -29,7 +29,14 @@ def truncate_time(t: Column) -> Column:
 
 
 def _part(t: Column, i: int) -> Column:
-    return F.get(F.split(t, ":"), i).try_cast("int")
+    """The ``i``-th of the three ``:``-separated numbers (only used on valid text)."""
+    if i == 0:
+        piece = F.substring_index(t, ":", 1)
+    elif i == 1:
+        piece = F.substring_index(F.substring_index(t, ":", 2), ":", -1)
+    else:
+        piece = F.substring_index(t, ":", -1)
+    return piece.try_cast("int")
 
 
 def is_clock_text(t: Column) -> Column:
