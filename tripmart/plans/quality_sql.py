@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the feed validations, for testing."""
+"""Independent SQL (DuckDB dialect) of the feed validations, for testing."""
 
 _CLOCK = "'[0-9]+:[0-9]+:[0-9]+'"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the star dimensions, for testing.
+"""Independent SQL (DuckDB dialect) of the star dimensions, for testing.
 
 Keys are dense 0-based ranks by natural key with NULLs first, the rule the
 dimension builder uses, so the key columns can be compared too.
