@@ -35,11 +35,15 @@ def parse_decimal_comma(s: Column) -> Column:
 
 
 def strip_fraction_zeros(s: Column, keep_one: bool) -> Column:
-    """Drop trailing fraction zeros of plain decimal text (and a bare point)."""
-    stripped = F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1")
+    """Drops trailing fraction zeros of plain decimal text that has a point.
+
+    With ``keep_one`` at least one fraction digit stays ('12.0'); otherwise a
+    bare point goes too ('12').  Character trims, no regular expressions.
+    """
+    trimmed = F.rtrim(s, F.lit("0"))
     if keep_one:
-        return F.regexp_replace(stripped, r"\.$", ".0")
-    return F.regexp_replace(stripped, r"\.$", "")
+        return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    return F.rtrim(trimmed, F.lit("."))
 
 
 def mask_amount(x: Column, decimals: int) -> Column:
