@@ -183,6 +183,20 @@ def borough_flows(spark: SparkSession, base: str) -> DataFrame:
     ).agg(_count(), _sum("Total_amount", "totale_importo"))
 
 
+def borough_flows_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Trips and revenue between pickup and drop-off boroughs per calendar month.
+
+    Follows the borough flow matrix over time; undated trips are left out.
+    """
+    clean = _dated(inputs.clean_trips(spark, base))
+    return clean.groupBy(
+        F.col("PU_borough").alias("pu_borough"),
+        F.col("DO_borough").alias("do_borough"),
+        F.year("Date").alias("anno"),
+        F.month("Date").alias("mese"),
+    ).agg(_count(), _sum("Total_amount", "totale_importo"))
+
+
 def daily_trips_by_color(spark: SparkSession, base: str) -> DataFrame:
     """Daily trips and revenue per colour."""
     clean = _dated(inputs.clean_trips(spark, base))
