@@ -59,6 +59,16 @@ def clock_minute(t: Column) -> Column:
     return F.when(is_clock_text(t), _part(t, 1))
 
 
+def hour_minute(t: Column) -> tuple[Column, Column]:
+    """Hour and minute of a clock text, taken from its numbers (no timestamp cast)."""
+    return clock_hour(t), clock_minute(t)
+
+
+def absolute_minutes(m: Column) -> Column:
+    """Absolute value of a duration in minutes (the fact stores it this way)."""
+    return F.abs(m)
+
+
 def duration_seconds(pickup_seconds: Column, dropoff_seconds: Column) -> Column:
     """Drop-off minus pickup, signed: a trip across midnight is negative."""
     return (dropoff_seconds - pickup_seconds).cast("int")

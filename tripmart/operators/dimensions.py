@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.config import broadcast_row_limit
-from tripmart.functions.clock import clock_hour, clock_minute, day_part
+from tripmart.functions.clock import absolute_minutes, clock_hour, clock_minute, day_part
 from tripmart.functions.text import code_int
 from tripmart.schemas import FACT_COLUMNS
 
@@ -279,6 +279,9 @@ def normalize_star_types(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+lookup_composite_key = lookup_key
+
+
 def trip_natural_keys(clean: DataFrame) -> DataFrame:
     """Clean trips with a row id and the natural columns of every dimension.
 
@@ -303,11 +306,19 @@ def build_fact(clean: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str,
         on = {f"{spec.name}__{n}": n for n in spec.natural}
         rows = (dim_rows or {}).get(spec.name)
         trips = lookup_key(trips, dims[spec.name], on, spec.key, alias=spec.fact_key, row_count=rows)
+    return project_fact(add_row_id(trips, "id_corsa"))
+
+
+def project_fact(joined: DataFrame) -> DataFrame:
+    """Keeps the two ids, the eight keys and the eleven measures of the fact.
+
+    Minutes are stored as their absolute value; seconds keep their sign.
+    """
     measures = {
         "Passenger_count": F.col("Passenger_count"),
         "Trip_distance": F.col("Trip_distance"),
         "durata_viaggio_secondi": F.col("durata_viaggio_secondi"),
-        "durata_viaggio_minuti": F.abs(F.col("durata_viaggio_minuti")),
+        "durata_viaggio_minuti": absolute_minutes(F.col("durata_viaggio_minuti")),
         "Fare_amount": F.col("Fare_amount"),
         "Tip_amount": F.col("Tip_amount"),
         "Tolls_amount": F.col("Tolls_amount"),
@@ -316,7 +327,7 @@ def build_fact(clean: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str,
         "Improvement_surcharge": F.col("Improvement_surcharge"),
         "Total_amount": F.col("Total_amount"),
     }
-    keyed = add_row_id(trips, "id_corsa").select(
+    keyed = joined.select(
         F.col("id_corsa"),
         F.col("id_originale"),
         *[F.col(s.fact_key) for s in DIMENSIONS],

@@ -132,6 +132,26 @@ def join_dim(fact: DataFrame, star: dict[str, DataFrame], name: str, how: str =
     return fact.join(d, fact[spec.fact_key] == d[f"_k_{name}"], how).drop(f"_k_{name}")
 
 
+def join_dim_inner(fact: DataFrame, star: dict[str, DataFrame], name: str) -> DataFrame:
+    """Fact to one dimension, dropping facts whose key does not resolve."""
+    return join_dim(fact, star, name, "inner")
+
+
+def join_dim_left(fact: DataFrame, star: dict[str, DataFrame], name: str) -> DataFrame:
+    """Fact to one dimension, keeping unresolved facts with NULL attributes."""
+    return join_dim(fact, star, name, "left")
+
+
+def star_join_inner(star: dict[str, DataFrame], dims: list[str]) -> DataFrame:
+    """The fact inner-joined to several dimensions."""
+    return star_trip_view(star, dims, how="inner")
+
+
+def star_join_left(star: dict[str, DataFrame], dims: list[str]) -> DataFrame:
+    """The fact left-joined to several dimensions."""
+    return star_trip_view(star, dims, how="left")
+
+
 def star_trip_view(star: dict[str, DataFrame], dims: list[str] | None = None, how: str = "left") -> DataFrame:
     """Trip view of a stored star: the fact joined to the named dimensions.
 
