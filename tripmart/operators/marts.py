@@ -116,19 +116,21 @@ def clean_trip_view(clean: DataFrame, dates: DataFrame | None = None, with_dates
     )
 
 
-def join_dim(fact: DataFrame, star: dict[str, DataFrame], name: str, how: str = "left") -> DataFrame:
+def join_dim(
+    fact: DataFrame, star: dict[str, DataFrame], name: str, how: str = "left", row_count: int | None = None
+) -> DataFrame:
     """Joins one dimension to the fact on its key, adding its view columns.
 
     ``how="inner"`` drops facts whose key is NULL or unmatched; ``"left"``
     keeps them with NULL attributes.  The dimension is broadcast behind a
-    row-count check.
+    row-count check (``row_count`` when already known, else counted).
     """
     spec = DIMENSIONS_BY_NAME[name]
     mapping = _VIEW_FROM_DIM[name]
     d = star[name].select(
         F.col(spec.key).alias(f"_k_{name}"), *[F.col(src).alias(dst) for dst, src in mapping.items()]
     )
-    d = maybe_broadcast(d)
+    d = maybe_broadcast(d, row_count)
     return fact.join(d, fact[spec.fact_key] == d[f"_k_{name}"], how).drop(f"_k_{name}")
 
 
@@ -152,7 +154,12 @@ def star_join_left(star: dict[str, DataFrame], dims: list[str]) -> DataFrame:
     return star_trip_view(star, dims, how="left")
 
 
-def star_trip_view(star: dict[str, DataFrame], dims: list[str] | None = None, how: str = "left") -> DataFrame:
+def star_trip_view(
+    star: dict[str, DataFrame],
+    dims: list[str] | None = None,
+    how: str = "left",
+    row_counts: dict[str, int] | None = None,
+) -> DataFrame:
     """Trip view of a stored star: the fact joined to the named dimensions.
 
     Only the requested dimensions are joined, so a mart reads what it uses.
@@ -161,7 +168,7 @@ def star_trip_view(star: dict[str, DataFrame], dims: list[str] | None = None, ho
     """
     view = star["fatt_corsa_taxi"]
     for name in dims or list(_VIEW_FROM_DIM):
-        view = join_dim(view, star, name, how)
+        view = join_dim(view, star, name, how, (row_counts or {}).get(name))
     return view
 
 
@@ -348,13 +355,17 @@ LEFT_MARTS = {
 }
 
 
-def mart_from_star(star: dict[str, DataFrame], name: str) -> DataFrame:
-    """Runs a named mart over a stored star, joining only the dimensions it reads."""
+def mart_from_star(star: dict[str, DataFrame], name: str, row_counts: dict[str, int] | None = None) -> DataFrame:
+    """Runs a named mart over a stored star, joining only the dimensions it reads.
+
+    ``row_counts`` (table name to rows), when known from the build, spares the
+    size checks of the dimensions their count jobs.
+    """
     if name in INNER_MARTS:
         fn, dims = INNER_MARTS[name]
-        return fn(star_trip_view(star, dims, how="inner"))
+        return fn(star_trip_view(star, dims, how="inner", row_counts=row_counts))
     fn, dims = LEFT_MARTS[name]
-    return fn(star_trip_view(star, dims, how="left"))
+    return fn(star_trip_view(star, dims, how="left", row_counts=row_counts))
 
 
 # --- Date marts straight from clean trips: aggregate first, then attach dates ----
