@@ -50,12 +50,12 @@ def load_month(spark: SparkSession, green_batch: DataFrame, yellow_batch: DataFr
         F.col("status").alias(OUTCOME_COLUMN),
         month_key(F.col("Date")).alias(PARTITION_COLUMN),
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.write.mode("overwrite").partitionBy(OUTCOME_COLUMN, PARTITION_COLUMN).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(OUTCOME_COLUMN, PARTITION_COLUMN)
+        .parquet(table_path)
+    )
 
 
 def read_loaded(spark: SparkSession, table_path: str, outcome: str = CLEAN) -> DataFrame:
