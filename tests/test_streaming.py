@@ -39,3 +39,24 @@ def test_stream_daily_counts_restart(spark, small, scratch):
         ).awaitTermination()
     got = spark.read.parquet(f"{scratch}/result").collect()
     assert_same_rows(got, daily_trips_by_color(spark, small).collect())
+
+
+def test_stream_row_accounting_holds_at_every_update(spark, small, scratch):
+    from tripmart.plans.cleaning import cleaning_summary
+
+    src = f"{scratch}/src"
+    seen = []
+    for half in (0, 1):
+        _arrive(spark, small, src, half)
+        routed = streams.routed_stream(spark, f"{src}/green", f"{src}/yellow", max_files_per_trigger=1)
+        streams.start_aggregate(
+            streams.cleaning_counts_stream(routed), f"{scratch}/result", f"{scratch}/ckpt"
+        ).awaitTermination()
+        rows = spark.read.parquet(f"{scratch}/result").collect()
+        for r in rows:
+            assert r.input_rows == r.dropped_rows + r.rejected_rows + r.clean_rows
+        seen.append(sum(r.input_rows for r in rows))
+    assert seen[0] < seen[1]
+    final = {r.feed: tuple(r[1:]) for r in spark.read.parquet(f"{scratch}/result").collect()}
+    batch = {r.feed: tuple(r[1:]) for r in cleaning_summary(spark, small).collect()}
+    assert final == batch
