@@ -1,4 +1,4 @@
-"""Ten hand-written trips with hand-computed clean, star and mart results.
+"""Ten hand-written trips, made up for this test, with hand-computed clean, star and mart results.
 
 Locations: 7 is Queens / Astoria, 41 is Manhattan / Central Harlem, 264 and
 265 have borough Unknown and no zone, 999 has neither borough nor zone.
