@@ -78,8 +78,11 @@ def add_calendar(df: DataFrame, date_col: str = "Date") -> DataFrame:
     )
 
 
-def conform_green(raw: DataFrame) -> DataFrame:
-    """Green feed to the 30 conformed columns, calendar computed from ``Date``."""
+def conform_green(raw: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Green feed to the 30 conformed columns, calendar computed from ``Date``.
+
+    ``extra`` columns (name to expression over the raw feed) are carried after them.
+    """
     c = F.col
     cols: dict[str, Column] = {
         "PU_time": c("pickup_datetime"),
@@ -104,12 +107,16 @@ def conform_green(raw: DataFrame) -> DataFrame:
         }
     )
     cols["VendorID"] = c("vendorid").cast("int")
-    conformed = add_calendar(raw.select(*[e.alias(n) for n, e in cols.items()]), "Date")
-    return align_columns(conformed, CONFORMED_COLUMNS)
+    extra = extra or {}
+    conformed = add_calendar(raw.select(*[e.alias(n) for n, e in {**cols, **extra}.items()]), "Date")
+    return align_columns(conformed, CONFORMED_COLUMNS + list(extra))
+
 
+def conform_yellow(raw: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Yellow feed to the 30 conformed columns; its calendar columns pass through.
 
-def conform_yellow(raw: DataFrame) -> DataFrame:
-    """Yellow feed to the 30 conformed columns; its calendar columns pass through."""
+    ``extra`` columns (name to expression over the raw feed) are carried after them.
+    """
     c = F.col
     cols: dict[str, Column] = {
         "PU_time": c("lpep_pickup_datetime"),
@@ -143,7 +150,10 @@ def conform_yellow(raw: DataFrame) -> DataFrame:
         "DayOfMonthNumber": c("DayOfMonthNumber"),
         "VendorID": c("VendorID").cast("int"),
     }
-    return align_columns(raw.select(*[e.alias(n) for n, e in cols.items()]), CONFORMED_COLUMNS)
+    extra = extra or {}
+    return align_columns(
+        raw.select(*[e.alias(n) for n, e in {**cols, **extra}.items()]), CONFORMED_COLUMNS + list(extra)
+    )
 
 
 def has_boroughs(df: DataFrame) -> Column:
@@ -208,26 +218,39 @@ def split_rejects(timed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return timed.where(ok), timed.where(~ok)
 
 
-def conformed_feeds(green_raw: DataFrame, yellow_raw: DataFrame, with_feed: bool = False) -> DataFrame:
+def conformed_feeds(
+    green_raw: DataFrame,
+    yellow_raw: DataFrame,
+    with_feed: bool = False,
+    extra: dict[str, tuple[Column, Column]] | None = None,
+) -> DataFrame:
     """Both feeds conformed and appended, before the borough filter.
 
     With ``with_feed`` a ``feed`` column names the source table of each row.
+    ``extra`` maps further output columns to their (green, yellow) expressions.
     """
-    g = conform_green(green_raw)
-    y = conform_yellow(yellow_raw)
+    extra = extra or {}
+    g = conform_green(green_raw, {n: e[0] for n, e in extra.items()})
+    y = conform_yellow(yellow_raw, {n: e[1] for n, e in extra.items()})
     if with_feed:
         g = g.withColumn("feed", F.lit(GREEN))
         y = y.withColumn("feed", F.lit(YELLOW))
     return append_feeds(g, y)
 
 
-def routed_trips(green_raw: DataFrame, yellow_raw: DataFrame, midnight: str = "signed") -> DataFrame:
+def routed_trips(
+    green_raw: DataFrame,
+    yellow_raw: DataFrame,
+    midnight: str = "signed",
+    extra: dict[str, tuple[Column, Column]] | None = None,
+) -> DataFrame:
     """Every feed row with its 32 clean columns, a ``feed`` tag and a ``status``.
 
     ``status`` is ``dropped`` (missing borough), ``rejected`` or ``clean``.
-    This is the single-pass form used for row accounting.
+    This is the single-pass form used for row accounting.  ``extra`` carries
+    feed columns the clean layout drops (see :func:`conformed_feeds`).
     """
-    timed = add_duration(conformed_feeds(green_raw, yellow_raw, with_feed=True), midnight)
+    timed = add_duration(conformed_feeds(green_raw, yellow_raw, with_feed=True, extra=extra), midnight)
     status = (
         F.when(~has_boroughs(timed), F.lit(DROPPED))
         .when(is_clean(timed), F.lit(CLEAN))

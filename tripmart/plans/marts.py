@@ -197,6 +197,23 @@ def borough_flows_by_month(spark: SparkSession, base: str) -> DataFrame:
     ).agg(_count(), _sum("Total_amount", "totale_importo"))
 
 
+def trips_by_rate_code(spark: SparkSession, base: str) -> DataFrame:
+    """Clean trips and mean total per rate code, a feed column the clean layout drops.
+
+    The rate code rides along the cleaning rules unchanged, so the trips
+    counted are exactly the clean trips; unexpected codes (such as 99) and
+    NULL keep their own rows.
+    """
+    from tripmart.operators.cleaning import CLEAN, routed_trips
+
+    green, yellow = inputs.feeds(spark, base)
+    routed = routed_trips(
+        green, yellow, extra={"rate_code": (F.col("rate_code").cast("int"), F.col("RatecodeID").cast("int"))}
+    )
+    clean = routed.where(F.col("status") == CLEAN)
+    return clean.groupBy("rate_code").agg(_count(), _avg("Total_amount", "media_importo"))
+
+
 def daily_trips_by_color(spark: SparkSession, base: str) -> DataFrame:
     """Daily trips and revenue per colour."""
     clean = _dated(inputs.clean_trips(spark, base))
