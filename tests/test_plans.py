@@ -30,3 +30,24 @@ def test_fact_lookups_are_broadcast(spark, small):
 def test_marts_aggregate_partially(spark, small):
     plan = _plan(marts.avg_total_by_pickup_zone(spark, small))
     assert "partial_avg" in plan
+
+
+def test_lookups_fall_back_to_shuffle_joins_above_the_limit(spark, small):
+    from helpers import assert_same_rows
+
+    clean = inputs.clean_trips(spark, small)
+    dims = {s.name: dimensions.build_dimension(clean, s).checkpoint() for s in dimensions.DIMENSIONS}
+    broadcast_fact = dimensions.build_fact(clean, dims)
+    expected = broadcast_fact.drop("id_corsa", "id_originale").collect()
+    spark.conf.set("tripmart.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = dimensions.build_fact(clean, dims)
+        plan = _plan(shuffled)
+        assert "BroadcastHashJoin" not in plan
+        assert_same_rows(shuffled.drop("id_corsa", "id_originale").collect(), expected)
+    finally:
+        spark.conf.unset("tripmart.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
