@@ -6,25 +6,26 @@ may be a single Parquet file (``<name>.parquet``) or a folder of files.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.schemas import GREEN_SCHEMA, YELLOW_SCHEMA, ZONE_SCHEMA
 
 
-def table_path(base: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that the path names."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def table_path(spark: SparkSession, base: str, name: str) -> str:
     """Path of table ``name`` under ``base``: ``<name>.parquet`` if present, else ``<name>``."""
     base = base.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    plain = base[len("file:"):] if base.startswith("file:") else base
-    if "://" in plain or os.path.exists(f"{plain}/{name}.parquet"):
-        return candidate
-    return f"{base}/{name}"
+    return candidate if path_exists(spark, candidate) else f"{base}/{name}"
 
 
 def _read(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
-    df = spark.read.parquet(table_path(base, name))
+    df = spark.read.parquet(table_path(spark, base, name))
     # Select by name so a table with extra or reordered columns still yields
     # the declared layout; a missing column fails here, early and clearly.
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
