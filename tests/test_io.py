@@ -54,8 +54,11 @@ def test_handoff_csv_format(spark, small, scratch):
 def test_arrow_ipc_round_trip(spark, small, scratch):
     df = inputs.clean_trips(spark, small).select("Date", "Total_amount", "durata_viaggio_secondi")
     path = f"{scratch}/arrow"
-    written = arrow_ipc.write_arrow_ipc_partitions(df.repartition(3), path, rows_per_batch=100).collect()
-    assert sum(r.rows for r in written) == df.count()
+    assert arrow_ipc.write_arrow_ipc(df.limit(50), path) == 50
+    assert arrow_ipc.write_arrow_ipc(df.repartition(3), path, rows_per_batch=100) == df.count()
+    # A file that a failed attempt left behind is not part of the table.
+    with open(f"{path}/part-00000-stray.arrow", "wb") as f:
+        f.write(b"unfinished")
     back = arrow_ipc.read_arrow_ipc(spark, path, batches_per_partition=2)
     assert back.rdd.getNumPartitions() > 3
     assert_same_rows(back.collect(), df.collect())

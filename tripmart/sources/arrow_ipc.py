@@ -13,7 +13,9 @@ file's batches exactly.
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -24,11 +26,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tripmart.config import local_path
 
 
+FILE_LIST = "_files.json"
+
+
 def list_ipc_files(path: str) -> list[str]:
-    """Arrow IPC files under ``path`` (a file or a folder), in name order."""
+    """Arrow IPC files of ``path`` (a file or a folder), in name order.
+
+    A folder written by :func:`write_arrow_ipc` lists its files; others there
+    were left by failed attempts or earlier writes.
+    """
     root = local_path(path)
     if os.path.isfile(root):
         return [root]
+    if os.path.exists(listed := os.path.join(root, FILE_LIST)):
+        with open(listed) as f:
+            return [os.path.join(root, name) for name in json.load(f)]
     names = sorted(
         n for n in os.listdir(root) if n.endswith((".arrow", ".feather", ".ipc")) and not n.startswith((".", "_"))
     )
@@ -94,14 +106,13 @@ def read_arrow_ipc(spark, path: str, batches_per_partition: int = 4):
     )
 
 
-def write_arrow_ipc_partitions(df, path: str, rows_per_batch: int = 1024):
-    """Writes each partition of ``df`` as one Arrow IPC file under ``path``.
+def write_arrow_ipc(df, path: str, rows_per_batch: int = 1024) -> int:
+    """Writes each partition of ``df`` as one Arrow IPC file under ``path``; returns the row count.
 
-    Files are written by the executors.  Returns a DataFrame of (file, rows)
-    to be consumed by an action.
+    The executors write the files, so ``path`` must be a folder that all share.
+    The files of the attempts that succeeded are listed last, in one step: a
+    second write replaces the first, and a failed one changes nothing.
     """
-    import uuid
-
     target = path.rstrip("/")
 
     def write(batches):
@@ -123,4 +134,12 @@ def write_arrow_ipc_partitions(df, path: str, rows_per_batch: int = 1024):
             writer.close()
             yield pa.RecordBatch.from_pydict({"file": [name], "rows": [rows]})
 
-    return df.mapInArrow(write, "file string, rows long")
+    # One row per partition.
+    written = df.mapInArrow(write, "file string, rows long").collect()
+    root = local_path(target)
+    os.makedirs(root, exist_ok=True)
+    draft = os.path.join(root, f".{uuid.uuid4().hex}.json")
+    with open(draft, "w") as f:
+        json.dump(sorted(os.path.basename(r.file) for r in written), f)
+    os.replace(draft, os.path.join(root, FILE_LIST))
+    return sum(r.rows for r in written)
