@@ -57,6 +57,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{output_root(spark)}/tripmart-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """Output folder of a job: always the same one under ``tripmart.output.dir``, so a rerun
+    replaces its outputs; a new folder if that is not set."""
+    configured = spark.conf.get(OUTPUT_DIR_KEY, None)
+    return f"{configured.rstrip('/')}/{job}" if configured else fresh_dir(spark, job)
+
+
 def local_path(path: str) -> str:
     """Filesystem path of a ``file:`` URI or a plain path (for local tooling)."""
     if path.startswith("file:"):

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.config import broadcast_row_limit
+from tripmart.config import broadcast_row_limit, checkpoint_dir
 from tripmart.functions.clock import absolute_minutes, clock_hour, clock_minute, day_part
 from tripmart.functions.text import code_int
 from tripmart.schemas import FACT_COLUMNS
@@ -183,7 +183,10 @@ def add_surrogate_key(members: DataFrame, natural: list[str], key: str, distribu
     order = [F.col(c).asc_nulls_first() for c in natural]
     if not distributed:
         return members.withColumn(key, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
-    ranged = members.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    checkpoint_dir(members.sparkSession)
+    # Range bounds come from a sample, so the ranges are written once: the numbering and the
+    # counts below must see the same ones.
+    ranged = members.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     )
