@@ -13,7 +13,7 @@ def test_month_reload_replaces(spark, small, scratch):
     green, yellow = read_green(spark, small), read_yellow(spark, small)
     months = ["2020-02", "2019-07", None, "2020-02"]
     for m in months:
-        load_month(spark, month_batch(green, m), month_batch(yellow, m), f"{scratch}/t")
+        load_month(spark, month_batch(green, m), month_batch(yellow, m), f"{scratch}/t", m)
     got = read_loaded(spark, f"{scratch}/t")
     clean = inputs.clean_trips(spark, small)
     d = F.col("Date")
@@ -41,3 +41,15 @@ def test_upsert_keeps_keys(spark, small, scratch):
     assert len(set(after.values())) == len(after)
     members = {tuple(r) for r in dimension_members(clean, ZONE_PICKUP_DIM).collect()}
     assert set(after) == members
+
+
+def test_reload_leaves_nothing_of_the_month_behind(spark, small, scratch):
+    green, yellow = read_green(spark, small), read_yellow(spark, small)
+    table = f"{scratch}/t"
+    for m in ("2020-02", "2019-07"):
+        load_month(spark, month_batch(green, m), month_batch(yellow, m), table, m)
+    other = read_loaded(spark, table).where(F.month("Date") == 7).count()
+    load_month(spark, green.limit(0), yellow.limit(0), table, "2020-02")
+    assert read_loaded(spark, table).count() == other > 0
+    load_month(spark, green.limit(0), yellow.limit(0), table, "2019-07")
+    assert read_loaded(spark, table).count() == read_loaded(spark, table, "rejected").count() == 0

@@ -1,69 +0,0 @@
-"""Column-to-column functions: calendar, clock times, flags and masks."""
-
-from tripmart.functions.calendar import (
-    day_name,
-    day_of_month,
-    day_of_week,
-    fiscal_quarter,
-    fiscal_year,
-    month_name,
-    month_number,
-    month_of_quarter,
-    month_year_label,
-    parse_date,
-    quarter_year_label,
-    week_of_year,
-)
-from tripmart.functions.clock import (
-    clock_hour,
-    clock_minute,
-    day_part,
-    duration_minutes,
-    duration_seconds,
-    is_clock_text,
-    seconds_of_day,
-    truncate_time,
-    wrapped_seconds,
-)
-from tripmart.functions.text import (
-    code_int,
-    code_text,
-    mask_amount,
-    mask_date,
-    mask_integer,
-    mask_minutes,
-    normalize_flag,
-    parse_decimal_comma,
-)
-
-__all__ = [
-    "clock_hour",
-    "clock_minute",
-    "code_int",
-    "code_text",
-    "day_name",
-    "day_of_month",
-    "day_of_week",
-    "day_part",
-    "duration_minutes",
-    "duration_seconds",
-    "fiscal_quarter",
-    "fiscal_year",
-    "is_clock_text",
-    "mask_amount",
-    "mask_date",
-    "mask_integer",
-    "mask_minutes",
-    "month_name",
-    "month_number",
-    "month_of_quarter",
-    "month_year_label",
-    "normalize_flag",
-    "parse_date",
-    "parse_decimal_comma",
-    "quarter_year_label",
-    "seconds_of_day",
-    "truncate_time",
-    "week_of_year",
-    "wrapped_seconds",
-]

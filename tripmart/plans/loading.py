@@ -2,10 +2,10 @@
 
 Monthly load: each batch holds the feed rows of one calendar month (NULL
 dates form their own batch).  It is cleaned with the same rules as the full
-job and written, in one job, into a table partitioned by ``outcome`` (clean
-or rejected) and ``load_month`` with dynamic partition overwrite: reloading a
-month replaces exactly that month's partitions, its rejects sit alongside its
-clean rows, and a stopped load resumes by loading the remaining months again.
+job and written, in one job, into the month's folder of a table partitioned by
+``load_month`` and ``outcome`` (clean or rejected): reloading a month replaces
+all of its rows and no others, and a stopped load resumes by loading the
+remaining months again.
 
 Zone upsert: new pickup zone members of a batch are appended with keys above
 the current maximum; existing members and their keys are never rewritten, and
@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmart.operators.cleaning import CLEAN, DROPPED, routed_trips
 from tripmart.operators.dimensions import ZONE_PICKUP_DIM, dimension_members
-from tripmart.schemas import CLEAN_COLUMNS
+from tripmart.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 
 PARTITION_COLUMN = "load_month"
 
@@ -40,27 +41,31 @@ def month_batch(df: DataFrame, month: str | None) -> DataFrame:
 
 
 OUTCOME_COLUMN = "outcome"
+# The folder name by which partitioned tables mark NULL.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
-def load_month(spark: SparkSession, green_batch: DataFrame, yellow_batch: DataFrame, table_path: str) -> None:
-    """Cleans one month's batch and replaces that month's clean and reject partitions."""
+def load_month(
+    spark: SparkSession, green_batch: DataFrame, yellow_batch: DataFrame, table_path: str, month: str | None
+) -> None:
+    """Cleans the batch of one month and replaces all that the table holds of it.
+
+    The month's folder is overwritten as a whole, so a reload without clean or
+    without rejected rows leaves no older ones behind.
+    """
     routed = routed_trips(green_batch, yellow_batch).where(F.col("status") != DROPPED)
     out = routed.select(
         *CLEAN_COLUMNS,
         F.col("status").alias(OUTCOME_COLUMN),
-        month_key(F.col("Date")).alias(PARTITION_COLUMN),
-    )
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(OUTCOME_COLUMN, PARTITION_COLUMN)
-        .parquet(table_path)
     )
+    folder = f"{table_path.rstrip('/')}/{PARTITION_COLUMN}={month or UNDATED}"
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(OUTCOME_COLUMN).parquet(folder)
 
 
 def read_loaded(spark: SparkSession, table_path: str, outcome: str = CLEAN) -> DataFrame:
     """The loaded clean (or rejected) trips, 32 columns; partition pruning on the outcome."""
-    table = spark.read.parquet(table_path)
+    partitions = CLEAN_SCHEMA.fields + [StructField(PARTITION_COLUMN, StringType()), StructField(OUTCOME_COLUMN, StringType())]
+    table = spark.read.schema(StructType(partitions)).parquet(table_path)
     return table.where(F.col(OUTCOME_COLUMN) == outcome).select(*CLEAN_COLUMNS)
 
 

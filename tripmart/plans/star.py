@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.config import fresh_dir
+from tripmart.config import fresh_dir, job_dir
 from tripmart.operators import dimensions as dims
 from tripmart.plans import inputs
 from tripmart.schemas import FACT_NAME
 from tripmart.sources.star import read_star, write_table
+from tripmart.sources.tables import remove_folder
 
 
 def write_counted(df: DataFrame, path: str) -> int:
@@ -42,8 +43,8 @@ def build_star(
     """
     base = base.rstrip("/")
     if not staged:
-        stage = f"{base}/_clean_stage"
-        clean.write.mode("overwrite").parquet(stage)
+        stage = fresh_dir(spark, "clean-stage")
+        clean.write.parquet(stage)
         clean = spark.read.parquet(stage)
     staged_clean = clean
     stored: dict[str, DataFrame] = {}
@@ -54,12 +55,14 @@ def build_star(
     rows[FACT_NAME] = write_counted(dims.build_fact(staged_clean, stored, rows), f"{base}/{FACT_NAME}")
     if row_counts is not None:
         row_counts.update(rows)
+    if not staged:
+        remove_folder(spark, stage)
     return read_star(spark, base)
 
 
 def star_of_feeds(spark: SparkSession, base: str, out_dir: str | None = None) -> dict[str, DataFrame]:
     """Cleans the feeds under ``base`` and writes their star to ``out_dir``."""
-    out = out_dir or fresh_dir(spark, "star")
+    out = out_dir or job_dir(spark, "star")
     return build_star(spark, inputs.clean_trips(spark, base), out)
 
 

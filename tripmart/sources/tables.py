@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the caller made itself in this run."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def table_path(spark: SparkSession, base: str, name: str) -> str:
     """Path of table ``name`` under ``base``: ``<name>.parquet`` if present, else ``<name>``."""
     base = base.rstrip("/")

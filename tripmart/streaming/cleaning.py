@@ -16,6 +16,8 @@ stray years, are counted in their own group.  State holds one row per group
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,20 +68,24 @@ def start_cleaning(
     return queries
 
 
-def _publish(result_path: str):
+def _publish(result_path: str, finish: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        finish(batch).write.mode("overwrite").parquet(result_path)
 
     return write
 
 
 def start_aggregate(
-    aggregated: DataFrame, result_path: str, checkpoint: str, available_now: bool = True
+    aggregated: DataFrame,
+    result_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    finish: Callable[[DataFrame], DataFrame] = lambda result: result,
 ) -> StreamingQuery:
-    """Maintains a streaming aggregate and publishes its full result per batch."""
+    """Maintains a streaming aggregate and publishes its full result per batch, passed through ``finish``."""
     writer = (
         aggregated.writeStream.outputMode("complete")
-        .foreachBatch(_publish(result_path))
+        .foreachBatch(_publish(result_path, finish))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -112,7 +118,7 @@ def date_counts_stream(routed: DataFrame) -> DataFrame:
 
 
 def months_from_date_counts(date_counts: DataFrame) -> DataFrame:
-    """Mart 1 from the published per-date state: trips per month name."""
+    """Mart 1 from the running per-date state: trips per month name."""
     dated = date_counts.where(F.col("Date").isNotNull())
     return dated.groupBy(F.col("best.FiscalMonthName").alias("nome_mese")).agg(
         F.sum("trips").cast("long").alias("numero_corse")
