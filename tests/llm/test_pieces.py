@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripmart.llm import pieces
 
 # Made-up texts with odd white space, markers, controls and characters outside the vocabulary.
-PARTS = ["a", "Straße", " ", "  ", "\n", "\t", "▁", " ", "日本語", "🙂", "é", "<s>", "<unk>", "<0x0A>", "\x00", "'s", "12.5", "the", " ", "ﬁ"]
+PARTS = ["a", "Straße", " ", "  ", "\n", "\t", "▁", " ", "日本語", "🙂", "é", "<s>", "<unk>", "<0x0A>", "\x00", "'s", "12.5", "the", ".", "?!", ":", "²", "x\ny", " ", "ﬁ"]
 
 
 @pytest.fixture(scope="module")
@@ -19,9 +19,14 @@ def model():
 
 def test_ids_equal_the_library_on_random_texts(model):
     table, rng = pieces.WordTable(model), random.Random(3)
-    texts = ["".join(rng.choice(PARTS) for _ in range(rng.randint(0, 30))) for _ in range(5000)]
+    texts = ["".join(rng.choice(PARTS) for _ in range(rng.randint(0, 30))) for _ in range(20_000)]
     for text in texts:
-        assert list(memoryview(table.encode(text)).cast("i")) == model.encode(text), repr(text)
+        ids = model.encode(text)
+        assert list(memoryview(table.encode(text)).cast("i")) == ids, repr(text)
+        assert table.decode(ids) == model.decode(ids), repr(text)
+    for _ in range(5000):
+        ids = [rng.choice([0, 1, 2, 13, 35, 230, 28705, rng.randrange(32_000)]) for _ in range(rng.randint(0, 8))]
+        assert table.decode(ids) == model.decode(ids), ids
 
 
 def test_word_table_stays_bounded(model, monkeypatch):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -23,8 +24,9 @@ from tripmart.llm.common import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
+MARKS = ".,!?;:"
 # A task's word table starts anew at this many entries, which bounds its memory.
-TABLE_WORDS = 300_000
+TABLE_WORDS = 600_000
 # Longer words are segmented where they stand and not remembered.
 LONGEST_KEPT = 64
 _MARKED_WORD = re.compile(" +[^ ]*")
@@ -34,6 +36,17 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def _piece_bytes(model: sentencepiece.SentencePieceProcessor, piece: int) -> bytes:
+    """What a piece stands for, or a byte that is never valid where only the model can tell."""
+    if model.is_control(piece) or model.is_unknown(piece) or model.is_unused(piece):
+        return b"\xff"
+    text = model.id_to_piece(piece)
+    if model.is_byte(piece):
+        value = bytes([int(text[1:-1], 16)])
+        return b"\xff" if value == b" " else value
+    return text.replace(MARKER, " ").encode()
+
+
 class WordTable(dict):
     """Ids, as bytes, of each distinct word with the spaces before it, filled on first use."""
 
@@ -43,12 +56,22 @@ class WordTable(dict):
         if any(re.search(f"[^{MARKER}]{MARKER}", p) for p in pieces) or model.normalize("a  ") != f"{MARKER}a{MARKER} ":
             raise ValueError("pieces of this model cross words, or it rewrites texts; words can't be segmented alone")
         self.model = model
+        # True if no piece holds a line end, or a letter and a mark behind it: words can be cut there.
+        self.cuts = not any(re.search(f"\n|[^\\W\\d_][{MARKS}]", p) for p in pieces)
+        self.texts = [_piece_bytes(model, i) for i in range(len(pieces))]
         # The model puts a marker before a text; behind this word, spaces keep their number.
         self.before = "a"
         self.skip = len(model.encode(self.before))
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.model.encode(self.before + word)[self.skip :], dtype=np.int32).tobytes()
+        if self.cuts:
+            cut = word.find("\n", 1)
+            if cut < 0 and (core := word.rstrip(MARKS)) != word and core[-1:].isalpha():
+                cut = len(core)
+            if cut > 0:
+                return self[word[:cut]] + self[word[cut:]]
+        found = self.model.encode(self.before + word)[self.skip :]
+        ids = struct.pack(f"={len(found)}i", *found)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= TABLE_WORDS:
                 self.clear()
@@ -63,6 +86,14 @@ class WordTable(dict):
             return b"".join(map(self.__getitem__, _MARKED_WORD.findall(marked)))
         return b"".join([self[" " + word] for word in marked[1:].split(" ")])
 
+    def decode(self, ids: list[int]) -> str:
+        """The text of ``ids``, joined from the text of each piece."""
+        try:
+            text = b"".join(map(self.texts.__getitem__, ids)).decode()
+        except UnicodeDecodeError:  # special pieces, or bytes that make no character
+            return self.model.decode(ids)
+        return text.removeprefix(" ")
+
 
 @lru_cache(maxsize=2)
 def _table(path: str) -> WordTable:
@@ -90,8 +121,8 @@ def decode_pieces(ids: Column, model: str) -> Column:
 
     @arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        pieces = _table(model).model
-        return pa.array([None if x is None else pieces.decode(x) for x in lists.to_pylist()], pa.string())
+        table = _table(model)
+        return pa.array([table.decode(x.as_py()) if x.is_valid else None for x in lists], pa.string())
 
     return decode(ids)
 
