@@ -1,5 +1,6 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripmart.llm import mixing
@@ -37,8 +38,10 @@ def test_targets_and_words_taken(spark, documents, as_folder):
     assert sorted(got) == sorted(mixing.mixed_documents(spark, folder).collect())
 
 
-def test_copies_follow_the_running_total_across_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("few_sources", [0, 100])
+def test_copies_follow_the_running_total_across_blocks(spark, monkeypatch, few_sources):
     monkeypatch.setattr(mixing, "ROWS_PER_BLOCK", 50)
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_SOURCES", few_sources)
     rows = [(i, f"s{i % 4}", i % 97) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size int").withColumn("copies", F.lit("own"))
     got = mixing.mix_sources(docs)

@@ -25,6 +25,8 @@ MAX_REPEATS = 3
 UNIT = 1_000_000_000
 # Documents of one source and size class are sorted in groups of about this many.
 ROWS_PER_BLOCK = 200_000
+# Above this many sources their targets are joined by a shuffle.
+MAX_BROADCAST_SOURCES = 100_000
 
 
 def source_targets(
@@ -88,12 +90,17 @@ def mix_sources(
     expected = F.when(
         F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * UNIT)
     ).otherwise(0).cast("long")
+    targets = stored(source_targets(sizes, weights, max_repeats), "source-targets")
+    if few := targets.count() <= MAX_BROADCAST_SOURCES:
+        targets = F.broadcast(targets)
     placed = (
-        rows.join(source_targets(sizes, weights, max_repeats), "source_key")
+        rows.join(targets, "source_key")
         .withColumn("expected", expected)
         .withColumn("size_class", F.floor(F.log2(F.col("size") + 1.0) * 4).cast("int"))
         .withColumn("part", F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(parts)).cast("int"))
     )
+    if not few:  # a join on the source leaves each source in one task; deal it out again
+        placed = placed.repartition("source_key", "size_class", "part")
     summed = running_total(
         placed, F.col("expected"), ["source_key"], ["size_class", "part"], ["size", "row_id"], "before"
     )
