@@ -11,10 +11,10 @@ from tripmart.llm import token_archive as ta
 def test_word_table_equals_the_tokenizer():
     plain, words, rng = Tokenizer.from_file(ta.default_tokenizer()), ta.WordTable(ta.default_tokenizer()), random.Random(4)
     # Made-up texts with odd white space, controls and special strings.
-    parts = ["Ring", "ΣΑΣ", " ", "\n", "\t", " ", "日本", "🙂", "́", "'s", "12.5", "<|endoftext|>", "\x1c", "İ", "ﬁ", " ", "!?"]
-    for _ in range(5000):
+    parts = ["Ring", "ΣΑΣ", " ", "\n", "\t", " ", "日本", "🙂", "́", "'s", "12.5", "<|endoftext|>", "\x1c", "Größe", "ÀÉ", ".", "?!", "ª", "µ", "İ", "ﬁ", " ", "!?"]
+    for _ in range(20_000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 20)))
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(words.encode(text), "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("size", [0, 1, 1023, 1024, 131_072, 400_001])

@@ -15,6 +15,7 @@ leaves nothing behind.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,23 +37,57 @@ LOW = np.uint64(1 << 31)  # a coder's state stays between 2^31 and 2^63
 STEPS = 128  # ids of each coder between two checkpoints
 BLOCK_IDS = 1 << 19
 # A task's word table starts anew at this many entries; longer words aren't remembered.
-TABLE_WORDS = 300_000
+TABLE_WORDS = 800_000
 LONGEST_KEPT = 64
+# Marks that no special string of the vocabulary holds.
+MARKS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class WordTable(dict):
-    """Ids of each distinct word as bytes.  The tokenizer drops white space, so words stand alone."""
+    """Ids of each distinct word as bytes, two for each id.  The tokenizer drops white space, so words stand alone.
+
+    Punctuation behind a word and capital letters are taken off first, as most
+    words are new only by these.  A plain word then goes straight to the
+    vocabulary's merges.
+    """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
+        self.characters = _byte_characters()
+        # True if letters form one unit, are lowered, and punctuation behind them is a unit of its own.
+        units = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str("Aé9?!"))
+        self.simple = [u for u, _ in units] == [self._shown("aé"), "9", "?!"]
+
+    def _shown(self, word: str) -> str:
+        return word.encode().decode("latin-1").translate(self.characters)
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        plain = False
+        if self.simple:
+            core = word.rstrip(MARKS)
+            if core != word and core[-1:].isalnum() and core[-1] < "\u0100":
+                return self[core] + self[word[len(core) :]]
+            if plain := word.isalpha() and max(word) < "\u0100":
+                if (lower := word.lower()) != word:
+                    return self[lower]
+        if plain:
+            found = [t.id for t in self.merges.tokenize(self._shown(word))]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(found)}H", *found)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= TABLE_WORDS:
                 self.clear()
@@ -155,15 +190,14 @@ _BLOCKS = (
 
 
 def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``(doc_id, ids)``: ids as little-endian 32-bit bytes, with the end id behind each document."""
-    end = np.array([END_ID], dtype="<u4").tobytes()
+    """``(doc_id, ids)``: ids as little-endian 16-bit bytes, with the end id behind each document."""
+    end = struct.pack("<H", END_ID)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words(tokenizer)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                # Two bytes hold every id of a vocabulary below 65,536.
-                ids = [np.frombuffer(words.encode(t.as_py()) + end, dtype="<u4").astype("<u2").tobytes() for t in part.column(1)]
+                ids = [words.encode(t.as_py()) + end for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     if Tokenizer.from_file(tokenizer).get_vocab_size() > 1 << 16:
@@ -231,7 +265,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, start, ids)``: each document's ids and the number of ids before it."""
+    """``(doc_id, start, ids)``: each document's ids, as little-endian 32-bit bytes, and the number of ids before it."""
     frequencies = np.frombuffer(spark.read.parquet(f"{path}/frequencies").first().frequencies, dtype="<u4").astype(np.uint64)
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
     starts = running_total(
@@ -242,18 +276,19 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         decoder = Decoder(frequencies)
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
-                ids = decoder.block(row).view(np.int32)
+                ids = decoder.block(row).astype("<u4").tobytes()
                 ends = np.cumsum([0, *row["doc_sizes"]])
+                texts = [ids[4 * a : 4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row["doc_ids"], pa.int64()),
                         pa.array(row["start"] + ends[:-1]),
-                        pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)),
+                        pa.array(texts, pa.binary()),
                     ],
                     names=["doc_id", "start", "ids"],
                 )
 
-    return blocks.join(starts, ["file", "block"]).mapInArrow(run, "doc_id long, start long, ids array<int>")
+    return blocks.join(starts, ["file", "block"]).mapInArrow(run, "doc_id long, start long, ids binary")
 
 
 def archived_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -261,10 +296,6 @@ def archived_documents(spark: SparkSession, base_dir: str, tokenizer: str | None
     path = fresh_dir(spark, "token-archive")
     write_archive(read_table(spark, base_dir, "documents"), path, tokenizer or default_tokenizer())
 
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in lists], pa.int64())
-
     return read_archive(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32")
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
