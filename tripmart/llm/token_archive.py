@@ -31,10 +31,10 @@ from tripmart.llm.common import read_table, running_total, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-LANES = 1024
+LANES = 2048
 SCALE_BITS = 20  # frequencies sum to 2^20, which leaves room for each of 49,408 ids
 LOW = np.uint64(1 << 31)  # a coder's state stays between 2^31 and 2^63
-STEPS = 128  # ids of each coder between two checkpoints
+STEPS = 64  # ids of each coder between two checkpoints
 BLOCK_IDS = 1 << 19
 # A task's word table starts anew at this many entries; longer words aren't remembered.
 TABLE_WORDS = 800_000
@@ -211,8 +211,8 @@ def count_ids(tokens: DataFrame, size: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u2"), minlength=size)
+            for part in (batch.column(0).slice(i, 500) for i in range(0, len(batch), 500)):
+                total += np.bincount(np.frombuffer(b"".join(part.to_pylist()), dtype="<u2"), minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 
