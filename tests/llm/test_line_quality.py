@@ -43,6 +43,14 @@ def test_shared_lines_reject_depleted_documents_only(spark):
     assert kept == {i for i, _, _ in rows if i >= 100}
 
 
+def test_repeated_rows_are_judged_one_by_one(spark):
+    # Made-up corpus: a notice that many documents share makes up half of one document, which comes twice.
+    notice = "all of the rights in this work are reserved by nobody in particular"
+    rows = [(i, f"{notice}\n" + " ".join(f"w{i}x{k}" for k in range(12)), "host") for i in range(60)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, source string")
+    assert lq.keep_good_documents(docs).count() == 61
+
+
 def test_limits_count_per_host(spark):
     line = "this line is held by documents of many hosts but by few of each host"
     rows = [(i, f"{line}\nw{i} v{i} u{i}", f"host{i % 30}") for i in range(300)]

@@ -73,8 +73,10 @@ def repeated_words(hashes: Column, width: int = WINDOW) -> Column:
 
 
 def text_features(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """``(doc_id, host, n_words, ..., lines, sketch)``: what the rules need of each text.
+    """``(row, doc_id, host, n_words, ..., lines, sketch)``: what the rules need of each text.
 
+    ``row`` numbers the rows, so that repeated ids stay apart; it is fixed once
+    the result is stored.
     ``lines`` holds a hash and word count for each line with a word.  A line is
     normalised by lower case and by dropping everything but letters and digits
     between words.  A NULL text counts as empty; a NULL host is a host of its own.
@@ -95,6 +97,7 @@ def text_features(docs: DataFrame, text: str = "text", host: str = "source") ->
         ),
     )
     return read.select(
+        F.monotonically_increasing_id().alias("row"),
         "doc_id",
         "host",
         F.size("words").cast("long").alias("n_words"),
@@ -130,10 +133,10 @@ def judge(features: DataFrame, max_removed: float = MAX_REMOVED_SHARE) -> DataFr
     ``max_removed`` of the words.
     """
     removed = (
-        features.select("doc_id", "host", F.explode("lines").alias("x"))
-        .select("doc_id", "host", "x.line", "x.n")
+        features.select("row", "host", F.explode("lines").alias("x"))
+        .select("row", "host", "x.line", "x.n")
         .join(boilerplate_lines(features), ["host", "line"])
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.sum("n").alias("n_removed_words"))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (
@@ -141,7 +144,8 @@ def judge(features: DataFrame, max_removed: float = MAX_REMOVED_SHARE) -> DataFr
     )
     return (
         features.drop("lines", "sketch")
-        .join(removed, "doc_id", "left")
+        .join(removed, "row", "left")
+        .drop("row")
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("n_removed_words") <= max_removed * F.col("n_words")))
