@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["green_trips", "yellow_trips", "taxi_zones"]
+TABLES = ["green_trips", "yellow_trips", "taxi_zones", "feed_arrivals"]
 
 
 def duck(base: str):

@@ -166,6 +166,23 @@ def require_boroughs(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.col("PU_borough").isNotNull() & F.col("DO_borough").isNotNull())
 
 
+def complete_zones(raw: DataFrame, zones: DataFrame, sides: list[tuple[str, str, str]]) -> DataFrame:
+    """Fills NULL borough and zone texts of a raw feed from the zone lookup.
+
+    ``sides`` names the (location id, borough, zone) columns of pickup and
+    drop-off.  Text that is there stays.  ``zones`` has one row per location id.
+    """
+    for location, borough, zone in sides:
+        found = zones.select(
+            F.col("LocationID").alias("_location"), F.col("Borough").alias("_borough"), F.col("Zone").alias("_zone")
+        )
+        filled = raw.join(found, raw[location] == found["_location"], "left").withColumns(
+            {borough: F.coalesce(borough, "_borough"), zone: F.coalesce(zone, "_zone")}
+        )
+        raw = filled.drop("_location", "_borough", "_zone")
+    return raw
+
+
 def append_feeds(head: DataFrame, tail: DataFrame) -> DataFrame:
     """Bag union by column name; duplicates stay."""
     return head.unionByName(tail)

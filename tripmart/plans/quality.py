@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.operators import outliers
 from tripmart.operators import quality as q
 from tripmart.plans import inputs
 from tripmart.sources.tables import read_zones
@@ -61,3 +62,8 @@ def calendar_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def flag_values_profile(spark: SparkSession, base: str) -> DataFrame:
     return _both(spark, base, q.flag_profile)
+
+
+def fare_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Clean trips far outside the usual distance or total of their pickup location."""
+    return outliers.fare_outliers(inputs.clean_trips(spark, base))
