@@ -43,6 +43,19 @@ def test_shared_lines_reject_depleted_documents_only(spark):
     assert kept == {i for i, _, _ in rows if i >= 100}
 
 
+def test_notice_pages_are_rejected_and_edited_copies_kept(spark):
+    # Made-up corpus: 100 pages with ten words of their own beside a notice that only they hold,
+    # and 100 copies of one article, each with another word changed.
+    notice = "\n".join(" ".join(f"notice{k}x{j}" for j in range(30)) for k in range(3))
+    rows = [(i, f"{notice}\n" + " ".join(f"w{i}x{k}" for k in range(10)), "host") for i in range(100)]
+    article = [f"a{k}" for k in range(200)]
+    for i in range(100):
+        edited = article[: 2 * i] + [f"edit{i}"] + article[2 * i + 1 :]
+        rows.append((1000 + i, "\n".join(" ".join(edited[k : k + 8]) for k in range(0, 200, 8)), "host"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id for r in lq.keep_good_documents(docs).collect()} == set(range(1000, 1100))
+
+
 def test_repeated_rows_are_judged_one_by_one(spark):
     # Made-up corpus: a notice that many documents share makes up half of one document, which comes twice.
     notice = "all of the rights in this work are reserved by nobody in particular"

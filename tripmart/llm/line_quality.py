@@ -4,9 +4,11 @@ The cross-document rule hashes each normalised line and counts, per host, how
 many different documents hold it.  Lines above the limit are boilerplate and
 are removed; a document left with too little text is rejected.
 
-Copies of one text must not turn its own lines into boilerplate, so documents
-are told apart by a sketch of their text (the smallest hash of their five-word
-windows): a text and its copies count as one document.
+Copies of one text must not turn its own lines into boilerplate.  Equal texts
+count as one document.  So do edited copies: texts that, beside the lines they
+share, hold mostly words that other texts hold in the same order.  A page that
+adds words of its own to a shared notice is a document of its own, however
+short its addition.
 
 Only DataFrame functions are used.
 """
@@ -26,6 +28,8 @@ MAX_REPEATED_PERCENT = 20
 # it and these are more than LINE_SHARE of the host's documents.
 MIN_LINE_DOCS = 20
 LINE_SHARE = 0.02
+# Texts with at least this share of their words in shared lines may be edited copies.
+COPY_SHARE = 0.2
 # A document is depleted if boilerplate lines hold more than this share of its words.
 MAX_REMOVED_SHARE = 0.8
 
@@ -73,13 +77,14 @@ def repeated_words(hashes: Column, width: int = WINDOW) -> Column:
 
 
 def text_features(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """``(row, doc_id, host, n_words, ..., lines, sketch)``: what the rules need of each text.
+    """``(row, doc_id, host, n_words, ..., lines, text_id, body_id)``: what the rules need of each text.
 
     ``row`` numbers the rows, so that repeated ids stay apart; it is fixed once
     the result is stored.
     ``lines`` holds a hash and word count for each line with a word.  A line is
     normalised by lower case and by dropping everything but letters and digits
-    between words.  A NULL text counts as empty; a NULL host is a host of its own.
+    between words.  ``text_id`` is a hash of all normalised lines, ``body_id`` one
+    of the text as it is.  A NULL text counts as empty; a NULL host is a host of its own.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     read = docs.select(
@@ -106,17 +111,74 @@ def text_features(docs: DataFrame, text: str = "text", host: str = "source") ->
         (F.size("raw_lines") - F.size(F.array_distinct("raw_lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
         lines.alias("lines"),
-        F.coalesce(F.array_min("windows"), F.xxhash64("body")).alias("sketch"),
+        F.xxhash64("body").alias("body_id"),
+    ).withColumn("text_id", F.xxhash64("lines.line"))
+
+
+def shared_lines(features: DataFrame, min_docs: int = MIN_LINE_DOCS) -> DataFrame:
+    """Each row's lines that more than ``min_docs`` different texts of its host hold, with that number as ``texts``."""
+    held = (
+        features.select("host", "text_id", F.explode("lines.line").alias("line"))
+        .distinct()
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("texts"))
+        .filter(F.col("texts") > min_docs)
+    )
+    lines = features.select("row", "host", "text_id", "body_id", "n_words", F.explode("lines").alias("x"))
+    return lines.select("row", "host", "text_id", "body_id", "n_words", "x.line", "x.n").join(
+        stored(held, "common-lines"), ["host", "line"]
+    )
+
+
+def edited_copies(shared: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """``(host, text_id, copy_of)`` of texts with few words of their own beside their :func:`shared_lines`.
+
+    A word is a text's own if no window around it stands in another such text
+    of the host.  ``copy_of`` is the rarest line that the text shares, which the
+    copies of one text have in common and a notice beneath many texts is not.
+    """
+    likely = stored(
+        shared.groupBy("row", "host", "text_id", "body_id", "n_words")
+        .agg(F.sum("n").alias("n_shared"), F.min(F.struct("texts", "line"))["line"].alias("copy_of"))
+        .filter(F.col("n_shared") >= COPY_SHARE * F.col("n_words"))
+        .groupBy("host", "text_id")
+        .agg(*[F.min(c).alias(c) for c in ("body_id", "copy_of")], F.min(F.col("n_words") - F.col("n_shared")).alias("n_rest")),
+        "likely-copies",
+    )
+    body = F.coalesce(F.col(text), F.lit(""))
+    # Ends marked by the text's id make each run of n own words n + WINDOW - 1 own windows, at the ends as well.
+    end = F.array_repeat(F.col("text_id").cast("string"), WINDOW - 1)
+    plain = words(F.regexp_replace(F.lower("body"), r"[^\p{L}\p{N}]+", " "))
+    own_windows = (
+        docs.select(F.xxhash64(body).alias("body_id"), body.alias("body"))
+        .join(likely.select("host", "text_id", "body_id"), "body_id")
+        .select("host", "text_id", F.posexplode(window_hashes(F.concat(end, plain, end))).alias("at", "window"))
+        .groupBy("host", "window")
+        .agg(F.min("text_id").alias("text_id"), F.max("text_id").alias("other"), F.min("at").alias("at"))
+        .filter("text_id = other")
+    )
+    starts = F.filter("at", lambda x, i: (i == 0) | (x != F.get("at", i - 1) + 1))
+    own = (
+        own_windows.groupBy("host", "text_id")
+        .agg(F.sort_array(F.collect_list("at")).alias("at"))
+        .select("host", "text_id", (F.size("at") - (WINDOW - 1) * F.size(starts)).alias("n_own"))
+    )
+    return (
+        likely.join(own, ["host", "text_id"], "left")
+        .filter(2 * F.coalesce("n_own", F.lit(0)) <= F.col("n_rest"))
+        .select("host", "text_id", "copy_of")
     )
 
 
 def boilerplate_lines(
-    features: DataFrame, min_docs: int = MIN_LINE_DOCS, share: float = LINE_SHARE
+    features: DataFrame, shared: DataFrame, copies: DataFrame, min_docs: int = MIN_LINE_DOCS, share: float = LINE_SHARE
 ) -> DataFrame:
     """``(host, line)`` of every line that too many different documents of a host hold."""
-    different = features.select("host", "sketch").distinct().groupBy("host").agg(F.count("*").alias("host_docs"))
+    different = features.select("host", "text_id").distinct().groupBy("host").agg(F.count("*").alias("host_docs"))
     held = (
-        features.select("host", "sketch", F.explode("lines.line").alias("line"))
+        shared.select("host", "text_id", "line")
+        .join(copies, ["host", "text_id"], "left")
+        .select("host", "line", F.coalesce("copy_of", "text_id").alias("document"))
         .distinct()
         .groupBy("host", "line")
         .agg(F.count("*").alias("docs"))
@@ -125,17 +187,17 @@ def boilerplate_lines(
     return held.join(different, "host").filter(F.col("docs") > share * F.col("host_docs")).select("host", "line")
 
 
-def judge(features: DataFrame, max_removed: float = MAX_REMOVED_SHARE) -> DataFrame:
-    """Add ``n_removed_words``, ``base_failed`` and ``kept`` to stored :func:`text_features`.
+def judge(docs: DataFrame, max_removed: float = MAX_REMOVED_SHARE) -> DataFrame:
+    """The counts of :func:`text_features` with ``n_removed_words``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 10 words, or over 20% of them in repeated
     windows.  ``kept``: not failed, and boilerplate lines hold at most
     ``max_removed`` of the words.
     """
+    features = stored(text_features(docs), "line-quality")
+    shared = stored(shared_lines(features), "shared-lines")
     removed = (
-        features.select("row", "host", F.explode("lines").alias("x"))
-        .select("row", "host", "x.line", "x.n")
-        .join(boilerplate_lines(features), ["host", "line"])
+        shared.join(boilerplate_lines(features, shared, edited_copies(shared, docs)), ["host", "line"])
         .groupBy("row")
         .agg(F.sum("n").alias("n_removed_words"))
     )
@@ -143,7 +205,7 @@ def judge(features: DataFrame, max_removed: float = MAX_REMOVED_SHARE) -> DataFr
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     return (
-        features.drop("lines", "sketch")
+        features.drop("lines", "text_id", "body_id")
         .join(removed, "row", "left")
         .drop("row")
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
@@ -154,8 +216,7 @@ def judge(features: DataFrame, max_removed: float = MAX_REMOVED_SHARE) -> DataFr
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts and verdict for every document."""
-    features = stored(text_features(read_table(spark, base_dir, "documents")), "line-quality")
-    return judge(features).select(
+    return judge(read_table(spark, base_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "n_removed_words",
     )
@@ -163,5 +224,5 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with all their columns."""
-    rejected = judge(stored(text_features(docs), "line-quality")).filter(~F.col("kept")).select("doc_id")
+    rejected = judge(docs).filter(~F.col("kept")).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti")
