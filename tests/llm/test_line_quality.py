@@ -56,6 +56,18 @@ def test_notice_pages_are_rejected_and_edited_copies_kept(spark):
     assert {r.doc_id for r in lq.keep_good_documents(docs).collect()} == set(range(1000, 1100))
 
 
+def test_notices_count_in_large_hosts_and_short_lines_by_share(spark):
+    # Made-up corpus: 30 pages with a notice and 30 with short phrases, among 2000 other texts of the host.
+    notice = " ".join(f"notice{k}" for k in range(40))
+    phrases = "\n".join(f"see part {k}" for k in range(10))
+    rows = [(i, f"{notice}\nw{i} v{i}", "host") for i in range(30)]
+    rows += [(100 + i, f"{phrases}\nw{i} v{i}", "host") for i in range(30)]
+    rows += [(1000 + i, " ".join(f"t{i}x{k}" for k in range(12)), "host") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    rejected = docs.join(lq.keep_good_documents(docs), "doc_id", "left_anti")
+    assert {r.doc_id for r in rejected.collect()} == set(range(30))
+
+
 def test_repeated_rows_are_judged_one_by_one(spark):
     # Made-up corpus: a notice that many documents share makes up half of one document, which comes twice.
     notice = "all of the rights in this work are reserved by nobody in particular"

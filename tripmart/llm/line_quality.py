@@ -24,8 +24,9 @@ WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-# A line is boilerplate if more than MIN_LINE_DOCS documents of its host hold
-# it and these are more than LINE_SHARE of the host's documents.
+# A line is boilerplate if more than MIN_LINE_DOCS documents of its host hold it.
+# Lines of under MIN_WORDS words recur by chance in large hosts, so they must
+# also stand in more than LINE_SHARE of the host's documents.
 MIN_LINE_DOCS = 20
 LINE_SHARE = 0.02
 # Texts with at least this share of their words in shared lines may be edited copies.
@@ -176,15 +177,17 @@ def boilerplate_lines(
     """``(host, line)`` of every line that too many different documents of a host hold."""
     different = features.select("host", "text_id").distinct().groupBy("host").agg(F.count("*").alias("host_docs"))
     held = (
-        shared.select("host", "text_id", "line")
+        shared.select("host", "text_id", "line", "n")
         .join(copies, ["host", "text_id"], "left")
-        .select("host", "line", F.coalesce("copy_of", "text_id").alias("document"))
-        .distinct()
+        .select("host", "line", "n", F.coalesce("copy_of", "text_id").alias("document"))
+        .groupBy("host", "line", "document")
+        .agg(F.max("n").alias("n"))
         .groupBy("host", "line")
-        .agg(F.count("*").alias("docs"))
+        .agg(F.count("*").alias("docs"), F.max("n").alias("n"))
         .filter(F.col("docs") > min_docs)
     )
-    return held.join(different, "host").filter(F.col("docs") > share * F.col("host_docs")).select("host", "line")
+    common = (F.col("n") >= MIN_WORDS) | (F.col("docs") > share * F.col("host_docs"))
+    return held.join(different, "host").filter(common).select("host", "line")
 
 
 def judge(docs: DataFrame, max_removed: float = MAX_REMOVED_SHARE) -> DataFrame:
