@@ -64,6 +64,16 @@ def test_learned_scores_hold_on_unlabelled_and_misspelled_texts(spark, as_folder
     assert kept.columns == docs.columns and kept.count() == 722
 
 
+def test_terms_of_a_rare_language_are_learned_in_a_large_sample(spark):
+    # "grobnik" and "zwachel" are made up to stand for insults of a common and a rare language.
+    texts = [(f"grobnik a{i}", 1) for i in range(3000)] + [(f"zwachel b{i}", 1) for i in range(20)]
+    texts += [(f"plain c{i}", 0) for i in range(6000)]
+    rows = [(i, text, toxic) for i, (text, toxic) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = tx.learn(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert {term for term, _ in model.terms} == {"grobnik", "zwachel"}
+
+
 def test_no_labels_and_no_documents(spark):
     docs, labels = made_up_corpus(spark, 400)
     assert tx.keep_civil_documents(docs, labels.limit(0)).count() == docs.count()

@@ -28,8 +28,10 @@ from tripmart.llm.common import read_table, stored
 SAMPLE_PER_CLASS = 20_000
 MAX_TERMS = 5_000
 # A term stands in at least this share of the toxic sample, and in so many of its documents.
+# ENOUGH_TOXIC_DOCS are enough in a sample of any size, so that rarer languages keep their terms.
 MIN_TOXIC_SHARE = 0.01
 MIN_TOXIC_DOCS = 3
+ENOUGH_TOXIC_DOCS = 8
 MIN_WEIGHT = 3.5
 # Shorter terms must match exactly.
 FUZZY_LENGTH = 5
@@ -190,7 +192,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
         sample.mapInArrow(lambda batches: _count_by_class(batches, _words_of), "word string, toxic long, clean long")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .filter(F.col("toxic") >= max(MIN_TOXIC_DOCS, MIN_TOXIC_SHARE * toxic))
+        .filter(F.col("toxic") >= min(ENOUGH_TOXIC_DOCS, max(MIN_TOXIC_DOCS, MIN_TOXIC_SHARE * toxic)))
         .select("word", weight.alias("weight"))
         .filter(F.col("weight") >= MIN_WEIGHT)
         .orderBy(F.desc("weight"), "word")
