@@ -2,15 +2,16 @@
 
 The model's pieces hold a white-space marker only at their start, so no piece
 crosses from one marked word into the next and each word's ids are the same
-wherever it stands.  A table of distinct marked words is kept per task; each is
-segmented once and its ids are put back at all its positions.
+wherever it stands.  Each Python worker keeps a table of distinct marked words;
+each is segmented once for it and its ids are put back at all its positions.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import struct
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,11 +26,12 @@ from tripmart.llm.common import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
 MARKS = ".,!?;:"
-# A task's word table starts anew at this many entries, which bounds its memory.
-TABLE_WORDS = 600_000
-# Longer words are segmented where they stand and not remembered.
-LONGEST_KEPT = 64
+# The table is dropped once its words and ids take about this much memory.
+TABLE_BYTES = 96 << 20
+ENTRY_BYTES = 220  # memory of an entry beside its characters and ids
+SLICE_CHARS = 2 << 20  # texts whose words are looked up together
 _MARKED_WORD = re.compile(" +[^ ]*")
+_LINE = re.compile("\n?[^\n]+|\n")
 
 
 def default_model() -> str:
@@ -47,44 +49,51 @@ def _piece_bytes(model: sentencepiece.SentencePieceProcessor, piece: int) -> byt
     return text.replace(MARKER, " ").encode()
 
 
-class WordTable(dict):
-    """Ids, as bytes, of each distinct word with the spaces before it, filled on first use."""
+class WordTable:
+    """Ids, as bytes, of each distinct word with the spaces before it."""
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor):
-        super().__init__()
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        if any(re.search(f"[^{MARKER}]{MARKER}", p) for p in pieces) or model.normalize("a  ") != f"{MARKER}a{MARKER} ":
+        if any(re.search(f"[^{MARKER}]{MARKER}", p) for p in pieces) or model.normalize("a \u00a0") != f"{MARKER}a{MARKER}\u00a0":
             raise ValueError("pieces of this model cross words, or it rewrites texts; words can't be segmented alone")
         self.model = model
         # True if no piece holds a line end, or a letter and a mark behind it: words can be cut there.
-        self.cuts = not any(re.search(f"\n|[^\\W\\d_][{MARKS}]", p) for p in pieces)
+        self.cuts = not any("\n" in p or any(a.isalpha() and b in MARKS for a, b in zip(p, p[1:])) for p in pieces)
         self.texts = [_piece_bytes(model, i) for i in range(len(pieces))]
         # The model puts a marker before a text; behind this word, spaces keep their number.
         self.before = "a"
         self.skip = len(model.encode(self.before))
-
-    def __missing__(self, word: str) -> bytes:
-        if self.cuts:
-            cut = word.find("\n", 1)
-            if cut < 0 and (core := word.rstrip(MARKS)) != word and core[-1:].isalpha():
-                cut = len(core)
-            if cut > 0:
-                return self[word[:cut]] + self[word[cut:]]
-        found = self.model.encode(self.before + word)[self.skip :]
-        ids = struct.pack(f"={len(found)}i", *found)
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= TABLE_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        marked = " " + text.replace(MARKER, " ")
-        if "  " in marked or marked[-1] == " ":
-            return b"".join(map(self.__getitem__, _MARKED_WORD.findall(marked)))
-        return b"".join([self[" " + word] for word in marked[1:].split(" ")])
+        self.ids: dict[str, bytes] = {}
+        self.size = 0
+
+    def _parts(self, word: str) -> list[str]:
+        """``word`` cut before line ends and before the marks behind letters."""
+        parts = []
+        for line in _LINE.findall(word) if "\n" in word else (word,):
+            core = line.rstrip(MARKS)
+            parts += [core, line[len(core) :]] if core != line and core[-1:].isalpha() else [line]
+        return parts
+
+    def _add(self, words: list[str], ids: list[bytes]) -> None:
+        self.ids.update(zip(words, ids))
+        self.size += ENTRY_BYTES * len(words) + sum(map(len, words)) + sum(map(len, ids))
+
+    def learn(self, words: set[str]) -> None:
+        """Segments the words that the table lacks, each distinct part of them once."""
+        if self.size > TABLE_BYTES:
+            self.ids, self.size = {}, 0
+        new = words.difference(self.ids)
+        joined = {w: p for w in new if not w[-1].isalpha() or "\n" in w if len(p := self._parts(w)) > 1} if self.cuts else {}
+        single = list(new.difference(joined).union(*joined.values()).difference(self.ids))
+        found = self.model.encode([self.before + part for part in single], num_threads=1)
+        self._add(single, [array("i", ids[self.skip :]).tobytes() for ids in found])
+        self._add(list(joined), [b"".join(map(self.ids.__getitem__, parts)) for parts in joined.values()])
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text."""
+        marked = [_MARKED_WORD.findall(" " + text.replace(MARKER, " ")) if text else [] for text in texts]
+        self.learn(set().union(*marked))
+        return [b"".join(map(self.ids.__getitem__, words)) for words in marked]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, joined from the text of each piece."""
@@ -95,11 +104,22 @@ class WordTable(dict):
         return text.removeprefix(" ")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _table(path: str) -> WordTable:
     return WordTable(sentencepiece.SentencePieceProcessor(model_file=path))
 
 
+def _slices(texts: pa.Array) -> Iterator[list[str | None]]:
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1] or "")
+        if size >= SLICE_CHARS:
+            yield held
+            held, size = [], 0
+    yield held
+
+
 def encode_pieces(text: Column, model: str) -> Column:
     """Ids of each text, without begin or end ids; NULL and empty texts have none.
 
@@ -109,7 +129,7 @@ def encode_pieces(text: Column, model: str) -> Column:
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         table = _table(model)
-        found = [table.encode(t.as_py()) for t in texts]
+        found = [ids for part in _slices(texts) for ids in table.encode(part)]
         ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
 
