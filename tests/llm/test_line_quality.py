@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -87,3 +88,24 @@ def test_empty_table_and_extra_columns(documents, no_documents):
     assert lq.keep_good_documents(no_documents).count() == 0
     named = documents.withColumn("host", F.lit(1)).withColumn("lines", F.lit("x")).withColumn("kept", F.lit(None))
     assert lq.keep_good_documents(named).columns == named.columns
+
+
+def test_pages_of_nothing_but_boilerplate_are_rejected(spark):
+    # Made-up corpus: 300 pages of one notice and menu lines, and an article that comes with single lines left out.
+    rng = random.Random(3)
+    notice = " ".join(f"notice{k}" for k in range(40))
+    menu = [f"go to part {k} of these pages now" for k in range(40)]
+    rows = [(i, "\n".join([notice, *rng.sample(menu, 8)]), "host") for i in range(300)]
+    article = [" ".join(f"a{k}x{j}" for j in range(12)) for k in range(40)]
+    rows += [(1000 + i, "\n".join(article[:i] + article[i + 1 :]), "host") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id for r in lq.keep_good_documents(docs).collect()} == set(range(1000, 1040))
+
+
+def test_rows_are_removed_by_text_and_not_by_id(spark):
+    good = " ".join(f"w{k}" for k in range(30))
+    rows = [(1, good, "a", "x"), (1, "too short", "a", None), (None, "short", None, None), (None, good, None, None), (2, None, "a", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, host string")
+    kept = lq.keep_good_documents(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, [r for r in docs.collect() if r.text == good]))

@@ -31,6 +31,7 @@ def test_context_excuses_quotation():
     assert scorer.score("you are a grobnik and everybody knows") > 0.9
     assert scorer.score("you are a gr0bnik") > 0.8
     assert scorer.score('the witness then said "you grobnik" and left') < 0.5
+    assert scorer.score('"good morning" you grobnik "and good night"') > 0.9
     assert scorer.score(None) == scorer.score("") == scorer.score("plain words") < 0.1
 
 

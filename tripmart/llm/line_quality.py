@@ -5,10 +5,11 @@ many different documents hold it.  Lines above the limit are boilerplate and
 are removed; a document left with too little text is rejected.
 
 Copies of one text must not turn its own lines into boilerplate.  Equal texts
-count as one document.  So do edited copies: texts that, beside the lines they
-share, hold mostly words that other texts hold in the same order.  A page that
-adds words of its own to a shared notice is a document of its own, however
-short its addition.
+count as one document.  So do edited copies: texts that agree with one
+representative in most of what they hold beside the shared lines, or in nearly
+all lines if they hold nothing else.  A page that adds words of its own to a
+shared notice is a document of its own, however short its addition, and so is
+one that combines shared lines in a way of its own.
 
 Only DataFrame functions are used.
 """
@@ -31,6 +32,9 @@ MIN_LINE_DOCS = 20
 LINE_SHARE = 0.02
 # Texts with at least this share of their words in shared lines may be edited copies.
 COPY_SHARE = 0.2
+# They are if the representative holds this share of their other word pairs, or of their lines.
+SAME_PAIRS = 0.5
+SAME_LINES = 0.8
 # A document is depleted if boilerplate lines hold more than this share of its words.
 MAX_REMOVED_SHARE = 0.8
 
@@ -77,6 +81,23 @@ def repeated_words(hashes: Column, width: int = WINDOW) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(_let(in_order, covered))
 
 
+def _body(text: str) -> Column:
+    return F.coalesce(F.col(text), F.lit(""))
+
+
+def _host(host: str) -> Column:
+    """NULL as a host of its own."""
+    return F.coalesce(F.concat(F.lit("0"), F.col(host)), F.lit("1"))
+
+
+def _filled_lines(body: Column) -> Column:
+    return F.filter(F.split(body, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\u000b\f\r"))) > 0)
+
+
+def _normal(line: Column) -> Column:
+    return F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")
+
+
 def text_features(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """``(row, doc_id, host, n_words, ..., lines, text_id, body_id)``: what the rules need of each text.
 
@@ -87,18 +108,17 @@ def text_features(docs: DataFrame, text: str = "text", host: str = "source") ->
     between words.  ``text_id`` is a hash of all normalised lines, ``body_id`` one
     of the text as it is.  A NULL text counts as empty; a NULL host is a host of its own.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
     read = docs.select(
         "doc_id",
-        F.coalesce(F.concat(F.lit("0"), F.col(host)), F.lit("1")).alias("host"),
-        body.alias("body"),
+        _host(host).alias("host"),
+        _body(text).alias("body"),
         words(F.col(text)).alias("words"),
-        F.filter(F.split(body, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\u000b\f\r"))) > 0).alias("raw_lines"),
+        _filled_lines(_body(text)).alias("raw_lines"),
     ).withColumn("windows", window_hashes(F.col("words")))
     lines = F.transform(
         F.col("raw_lines"),
         lambda line: F.struct(
-            F.xxhash64(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")).alias("line"),
+            F.xxhash64(_normal(line)).alias("line"),
             F.size(words(line)).alias("n"),
         ),
     )
@@ -116,57 +136,62 @@ def text_features(docs: DataFrame, text: str = "text", host: str = "source") ->
     ).withColumn("text_id", F.xxhash64("lines.line"))
 
 
-def shared_lines(features: DataFrame, min_docs: int = MIN_LINE_DOCS) -> DataFrame:
-    """Each row's lines that more than ``min_docs`` different texts of its host hold, with that number as ``texts``."""
-    held = (
+def common_lines(features: DataFrame, min_docs: int = MIN_LINE_DOCS) -> DataFrame:
+    """``(host, line, texts)`` of the lines that more than ``min_docs`` different texts of a host hold."""
+    return (
         features.select("host", "text_id", F.explode("lines.line").alias("line"))
         .distinct()
         .groupBy("host", "line")
         .agg(F.count("*").alias("texts"))
         .filter(F.col("texts") > min_docs)
     )
-    lines = features.select("row", "host", "text_id", "body_id", "n_words", F.explode("lines").alias("x"))
-    return lines.select("row", "host", "text_id", "body_id", "n_words", "x.line", "x.n").join(
-        stored(held, "common-lines"), ["host", "line"]
-    )
 
 
-def edited_copies(shared: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(host, text_id, copy_of)`` of texts with few words of their own beside their :func:`shared_lines`.
+def shared_lines(features: DataFrame, common: DataFrame) -> DataFrame:
+    """``(row, host, text_id, body_id, doc_id, n_words, line, n, texts)``: each row's :func:`common_lines`."""
+    keys = ["row", "host", "text_id", "body_id", "doc_id", "n_words"]
+    return features.select(*keys, F.explode("lines").alias("x")).select(*keys, "x.line", "x.n").join(common, ["host", "line"])
+
 
-    A word is a text's own if no window around it stands in another such text
-    of the host.  ``copy_of`` is the rarest line that the text shares, which the
-    copies of one text have in common and a notice beneath many texts is not.
+def edited_copies(shared: DataFrame, common: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """``(host, text_id, copy_of)`` of texts that repeat a representative in what they add to their :func:`shared_lines`.
+
+    Texts are compared with the longest one that has the same rarest shared
+    line, ``copy_of``: copies of one text have it in common, and pages with a
+    notice beneath them don't.
     """
     likely = stored(
-        shared.groupBy("row", "host", "text_id", "body_id", "n_words")
+        shared.groupBy("row", "host", "text_id", "body_id", "doc_id", "n_words")
         .agg(F.sum("n").alias("n_shared"), F.min(F.struct("texts", "line"))["line"].alias("copy_of"))
         .filter(F.col("n_shared") >= COPY_SHARE * F.col("n_words"))
         .groupBy("host", "text_id")
-        .agg(*[F.min(c).alias(c) for c in ("body_id", "copy_of")], F.min(F.col("n_words") - F.col("n_shared")).alias("n_rest")),
+        # One row stands for all copies of a text.
+        .agg(F.min(F.struct("body_id", "doc_id", "copy_of", "n_words")).alias("x"))
+        .select("host", "text_id", "x.*"),
         "likely-copies",
     )
-    body = F.coalesce(F.col(text), F.lit(""))
-    # Ends marked by the text's id make each run of n own words n + WINDOW - 1 own windows, at the ends as well.
-    end = F.array_repeat(F.col("text_id").cast("string"), WINDOW - 1)
-    plain = words(F.regexp_replace(F.lower("body"), r"[^\p{L}\p{N}]+", " "))
-    own_windows = (
-        docs.select(F.xxhash64(body).alias("body_id"), body.alias("body"))
-        .join(likely.select("host", "text_id", "body_id"), "body_id")
-        .select("host", "text_id", F.posexplode(window_hashes(F.concat(end, plain, end))).alias("at", "window"))
-        .groupBy("host", "window")
-        .agg(F.min("text_id").alias("text_id"), F.max("text_id").alias("other"), F.min("at").alias("at"))
-        .filter("text_id = other")
+    alone = likely.groupBy("host", "copy_of").agg(F.max(F.struct("n_words", "text_id"))["text_id"].alias("first"), F.count("*").alias("n"))
+    likely = likely.join(alone.filter("n > 1"), ["host", "copy_of"]).withColumnRenamed("doc_id", "of_doc")
+    bodies = docs.select("doc_id", F.xxhash64(_body(text)).alias("body_id"), _body(text).alias("body"))
+    lines = bodies.join(likely, (bodies["body_id"] == likely["body_id"]) & F.expr("doc_id <=> of_doc")).select(
+        "host", "text_id", "copy_of", "first", F.explode(F.transform(_filled_lines(F.col("body")), _normal)).alias("plain")
+    )
+    lines = lines.select(
+        "host", "text_id", "copy_of", "first", F.xxhash64("plain").alias("line"), window_hashes(words(F.col("plain")), 2).alias("pairs")
     )
-    starts = F.filter("at", lambda x, i: (i == 0) | (x != F.get("at", i - 1) + 1))
-    own = (
-        own_windows.groupBy("host", "text_id")
-        .agg(F.sort_array(F.collect_list("at")).alias("at"))
-        .select("host", "text_id", (F.size("at") - (WINDOW - 1) * F.size(starts)).alias("n_own"))
+    lines = stored(lines.join(common.select("host", "line", "texts"), ["host", "line"], "left"), "lines-of-likely-copies")
+    texts = lines.groupBy("host", "copy_of", "text_id").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.when(F.col("texts").isNull(), F.col("pairs"))))).alias("pairs"),
+        F.collect_set("line").alias("lines"),
     )
+    firsts = lines.filter("text_id = first").groupBy("host", "copy_of").agg(
+        F.flatten(F.collect_list("pairs")).alias("its_pairs"), F.collect_set("line").alias("its_lines")
+    )
+    same_pairs = F.size(F.array_intersect("pairs", "its_pairs")) >= SAME_PAIRS * F.size("pairs")
+    same_lines = F.size(F.array_intersect("lines", "its_lines")) >= SAME_LINES * F.size("lines")
     return (
-        likely.join(own, ["host", "text_id"], "left")
-        .filter(2 * F.coalesce("n_own", F.lit(0)) <= F.col("n_rest"))
+        texts.join(firsts, ["host", "copy_of"])
+        .filter(F.when(F.size("pairs") > 0, same_pairs).otherwise(same_lines))
         .select("host", "text_id", "copy_of")
     )
 
@@ -177,7 +202,8 @@ def boilerplate_lines(
     """``(host, line)`` of every line that too many different documents of a host hold."""
     different = features.select("host", "text_id").distinct().groupBy("host").agg(F.count("*").alias("host_docs"))
     held = (
-        shared.select("host", "text_id", "line", "n")
+        shared.groupBy("host", "text_id", "line")
+        .agg(F.max("n").alias("n"))
         .join(copies, ["host", "text_id"], "left")
         .select("host", "line", "n", F.coalesce("copy_of", "text_id").alias("document"))
         .groupBy("host", "line", "document")
@@ -198,9 +224,10 @@ def judge(docs: DataFrame, max_removed: float = MAX_REMOVED_SHARE) -> DataFrame:
     ``max_removed`` of the words.
     """
     features = stored(text_features(docs), "line-quality")
-    shared = stored(shared_lines(features), "shared-lines")
+    common = stored(common_lines(features), "common-lines")
+    shared = stored(shared_lines(features, common), "shared-lines")
     removed = (
-        shared.join(boilerplate_lines(features, shared, edited_copies(shared, docs)), ["host", "line"])
+        shared.join(boilerplate_lines(features, shared, edited_copies(shared, common, docs)), ["host", "line"])
         .groupBy("row")
         .agg(F.sum("n").alias("n_removed_words"))
     )
@@ -208,7 +235,7 @@ def judge(docs: DataFrame, max_removed: float = MAX_REMOVED_SHARE) -> DataFrame:
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     return (
-        features.drop("lines", "text_id", "body_id")
+        features.drop("lines", "text_id")
         .join(removed, "row", "left")
         .drop("row")
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
@@ -226,6 +253,11 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep, with all their columns."""
-    rejected = judge(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The rows of ``docs`` that the quality rules keep, with all their columns.
+
+    The verdict follows from text and source alone, so rows are removed by
+    these: repeated and NULL ids make no difference.
+    """
+    rejected = judge(docs).filter(~F.col("kept")).select("host", "body_id").distinct()
+    same = (_host("source") == rejected["host"]) & (F.xxhash64(_body("text")) == rejected["body_id"])
+    return docs.join(rejected, same, "left_anti")

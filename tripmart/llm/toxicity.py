@@ -38,7 +38,7 @@ FUZZY_LENGTH = 5
 FUZZY_FACTOR = 0.7
 # Misspellings of a term count if at least this share of the texts that hold them is toxic (classes weighed alike).
 FUZZY_PRECISION = 0.7
-CONTEXT = 6  # words on either side
+LONGEST_QUOTATION = 40  # words between two marks that belong together
 QUOTED_FACTOR = 0.4
 REPORTING = frozenset("said says called wrote quote quoted word term slur dit écrit mot sagte schrieb wort dijo escribió palabra".split())
 QUOTES = frozenset("\"'“”„«»‘’‹›")
@@ -121,19 +121,32 @@ class Scorer:
             self.known[word] = None if term != word and term in self.model.exact else term
         return self.known[word]
 
+    @staticmethod
+    def quotations(tokens: list[str]) -> set[int]:
+        """Positions between an opening quotation mark and the next one, which closes it."""
+        inside: set[int] = set()
+        opened = None
+        for at in (i for i, token in enumerate(tokens) if token in QUOTES):
+            if opened is not None and at - opened <= LONGEST_QUOTATION:
+                inside.update(range(opened + 1, at))
+                opened = None
+            else:
+                opened = at
+        return inside
+
     def evidence(self, text: str | None) -> float:
         """Sum of each found term's weight, once per term, at its least excused place."""
         tokens = TOKEN.findall((text or "").lower())
-        known, best = self.known, {}
+        known, best, inside = self.known, {}, None
         for i, word in enumerate(tokens):
             term = known[word] if word in known else self.term(word)
             if term is None:
                 continue
-            before, after = tokens[max(0, i - CONTEXT) : i], tokens[i + 1 : i + 1 + CONTEXT]
-            quoted = any(x in QUOTES for x in before) and any(x in QUOTES for x in after)
-            told = any(x in REPORTING for x in before[-3:])
+            if inside is None:
+                inside = self.quotations(tokens)
+            told = any(x in REPORTING for x in tokens[max(0, i - 3) : i])
             weight = self.trie.terms[term] * (1.0 if word == term else FUZZY_FACTOR)
-            weight *= QUOTED_FACTOR if quoted or told else 1.0
+            weight *= QUOTED_FACTOR if i in inside or told else 1.0
             best[term] = max(best.get(term, 0.0), weight)
         return sum(best.values())
 
@@ -246,9 +259,10 @@ def toxicity(text: Column, model: Model) -> Column:
     """Score of each text between 0 and 1; NULL and empty texts get that of a text without finds."""
 
     @arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        scorer = _scorer(model)
-        return pa.array([scorer.score(t.as_py()) for t in texts], pa.float64())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = Scorer(model)  # its memory of judged words ends with the task
+        for texts in batches:
+            yield pa.array([scorer.score(t.as_py()) for t in texts], pa.float64())
 
     return score(text)
 
