@@ -86,3 +86,14 @@ def test_one_document_of_each_group_stays(documents, no_documents):
     groups = simhash.near_duplicate_groups(documents)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r[0] for r in groups.select("component_id").distinct().collect())
     assert simhash.keep_one_per_group(no_documents).count() == 0
+
+
+def test_one_row_stays_of_repeated_ids_and_rows(spark):
+    texts = {k: " ".join(f"{k}{i}" for i in range(30)) for k in "abc"}
+    rows = [(1, texts["a"]), (1, texts["a"]), (1, texts["b"]), (2, texts["b"]), (None, texts["c"]), (3, texts["c"]), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("clash"))
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.drop("row").collect())) == sorted(
+        f"Row(doc_id={i}, text={t!r})" for i, t in [(1, texts["a"]), (1, texts["b"]), (None, texts["c"]), (4, None)]
+    )

@@ -258,6 +258,7 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     The verdict follows from text and source alone, so rows are removed by
     these: repeated and NULL ids make no difference.
     """
-    rejected = judge(docs).filter(~F.col("kept")).select("host", "body_id").distinct()
+    # Stored, as the size of a stored table lets a small one be sent to all tasks instead of shuffling the texts.
+    rejected = stored(judge(docs).filter(~F.col("kept")).select("host", "body_id").distinct(), "rejected-texts")
     same = (_host("source") == rejected["host"]) & (F.xxhash64(_body("text")) == rejected["body_id"])
     return docs.join(rejected, same, "left_anti")

@@ -187,6 +187,19 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without all but the first document of each near-duplicate group."""
-    copies = near_duplicate_groups(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """The first row of each near-duplicate group of ``docs``, with all its columns.
+
+    Rows are told apart by id and text, and of wholly equal ones one stays, so
+    repeated and NULL ids do no harm.
+    """
+    row = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id"))
+    groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    counted = groups.groupBy("row", "component_id").agg(F.count("*").alias("n"))
+    # Stored, as the size of a stored table lets a small one be sent to all tasks instead of shuffling the texts.
+    later = stored(counted.filter("row != component_id").select("row"), "later-copies")
+    repeated = stored(counted.filter("row = component_id AND n > 1").select("row"), "repeated-rows")
+    named = docs.withColumn("_row", row)
+    first = named.join(later, named["_row"] == later["row"], "left_anti")
+    same = first["_row"] == repeated["row"]
+    once = first.join(repeated, same, "left_semi").dropDuplicates(["_row"])
+    return first.join(repeated, same, "left_anti").union(once).drop("_row")
