@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], chars: int = 1 << 21) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Ids and texts of ``(id, text)`` batches in slices of about ``chars`` characters, which bounds a task's memory.
+
+    NULL texts count as empty.
+    """
+    for batch in batches:
+        held, size, first = [], 0, 0
+        for at, text in enumerate(batch.column(1), 1):
+            held.append(text.as_py() or "")
+            size += len(held[-1])
+            if size >= chars or at == batch.num_rows:
+                yield batch.column(0).slice(first, at - first), held
+                held, size, first = [], 0, at
+
+
 def words(text: Column) -> Column:
     """The words of ``text`` as an array; NULL and blank texts have none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")

@@ -17,19 +17,17 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from tripmart.llm.common import read_table
+from tripmart.llm.common import read_table, text_slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
 MARKS = ".,!?;:"
 # The table is dropped once its words and ids take about this much memory.
-TABLE_BYTES = 96 << 20
+TABLE_BYTES = 64 << 20
 ENTRY_BYTES = 220  # memory of an entry beside its characters and ids
-SLICE_CHARS = 2 << 20  # texts whose words are looked up together
 _MARKED_WORD = re.compile(" +[^ ]*")
 _LINE = re.compile("\n?[^\n]+|\n")
 
@@ -89,7 +87,7 @@ class WordTable:
         self._add(single, [array("i", ids[self.skip :]).tobytes() for ids in found])
         self._add(list(joined), [b"".join(map(self.ids.__getitem__, parts)) for parts in joined.values()])
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         marked = [_MARKED_WORD.findall(" " + text.replace(MARKER, " ")) if text else [] for text in texts]
         self.learn(set().union(*marked))
@@ -109,48 +107,23 @@ def _table(path: str) -> WordTable:
     return WordTable(sentencepiece.SentencePieceProcessor(model_file=path))
 
 
-def _slices(texts: pa.Array) -> Iterator[list[str | None]]:
-    held, size = [], 0
-    for text in texts:
-        held.append(text.as_py())
-        size += len(held[-1] or "")
-        if size >= SLICE_CHARS:
-            yield held
-            held, size = [], 0
-    yield held
-
-
-def encode_pieces(text: Column, model: str) -> Column:
-    """Ids of each text, without begin or end ids; NULL and empty texts have none.
+def encoded_documents(docs: DataFrame, model: str) -> DataFrame:
+    """``(doc_id, ids, decoded)`` for every row of ``docs``, without begin or end ids.
 
-    ``model`` is a path that every executor can open.
+    NULL and empty texts have no ids.  ``model`` is a path that every executor can open.
     """
 
-    @arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        table = _table(model)
-        found = [ids for part in _slices(texts) for ids in table.encode(part)]
-        ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
-
-    return encode(text)
-
-
-def decode_pieces(ids: Column, model: str) -> Column:
-    """The text of each array of ids; NULL gives NULL."""
-
-    @arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(model)
-        return pa.array([table.decode(x.as_py()) if x.is_valid else None for x in lists], pa.string())
-
-    return decode(ids)
-
-
-def encoded_documents(docs: DataFrame, model: str) -> DataFrame:
-    """``(doc_id, ids, decoded)`` for every row of ``docs``."""
-    encoded = docs.select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
-    return encoded.withColumn("decoded", decode_pieces(F.col("ids"), model))
+        for doc_ids, texts in text_slices(batches):
+            found = table.encode(texts)
+            ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+            decoded = pa.array([table.decode(memoryview(x).cast("i").tolist()) for x in found], pa.string())
+            yield pa.RecordBatch.from_arrays([doc_ids, ids, decoded], names=["doc_id", "ids", "decoded"])
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string"
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def document_pieces(spark: SparkSession, base_dir: str, model: str | None = None) -> DataFrame:
