@@ -26,7 +26,7 @@ def test_ids_equal_the_library_on_random_texts(library, monkeypatch):
     table, rng = word_table.WordTable(word_table.default_tokenizer()), random.Random(4)
     for _ in range(100):
         texts = ["".join(rng.choice(PARTS) for _ in range(rng.randint(0, 25))) for _ in range(200)]
-        for text, ids in zip(texts, table.encode([t.encode() for t in texts])):
+        for text, ids in zip(texts, table.encode(texts)):
             expected = library.encode(text, add_special_tokens=False).ids
             assert np.frombuffer(ids, "<u4").tolist() == expected, repr(text)
             assert table.decode(ids) == library.decode(expected, skip_special_tokens=False)

@@ -12,25 +12,26 @@ leaves its task and a lost executor costs only the texts it was working on.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tripmart.llm.common import read_table
+from tripmart.llm.common import read_table, text_slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+# Shows each byte as a character, as byte-level vocabularies do.
+SHOWN = ByteLevel(add_prefix_space=False, use_regex=False)
 # The table is dropped once its words and ids take about this much memory.
 TABLE_BYTES = 96 << 20
 ENTRY_BYTES = 200  # memory of an entry beside its characters and ids
-SLICE_BYTES = 4 << 20  # texts whose words are looked up together
 # ASCII punctuation that may follow a word and then is a unit of its own.
-MARKS = b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
+MARKS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 
 
 def default_tokenizer() -> str:
@@ -44,44 +45,52 @@ class WordTable:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        if self.tokenizer.decoder is not None or self._encode(["a b", "a", "b"])[0] != b"".join(self._encode(["a", "b"])):
+        if self.tokenizer.decoder is not None or self._encode("a b") != self._encode("a") + self._encode("b"):
             raise ValueError("this vocabulary has units that cross white space, or a decoder of its own")
-        # True if case doesn't matter and punctuation behind a word is a unit of its own.
-        self.plain = self._encode(["Word?!"])[0] == b"".join(self._encode(["word", "?!"]))
+        # True if bytes are shown as characters, case doesn't matter, and punctuation behind a word is a unit of its own.
+        normal = self.tokenizer.normalizer.normalize_str("A\u00e9?!")
+        self.plain = [u for u, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)] == [SHOWN.pre_tokenize_str("a\u00e9")[0][0], "?!"]
         self.pieces = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
-        self.ids: dict[bytes, bytes] = {}
+        self.ids: dict[str, bytes] = {}
         self.size = 0
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def _add(self, words: Iterable[bytes], ids: Iterable[bytes]) -> None:
-        for word, found in zip(words, ids):
-            self.ids[word] = found
-            self.size += ENTRY_BYTES + len(word) + len(found)
-
-    def _parts(self, word: bytes) -> tuple[bytes, bytes]:
-        """A word in lower case and the punctuation behind it, where the vocabulary keeps them apart."""
-        core = word.rstrip(MARKS)
-        if self.plain and core.isalnum():  # ASCII letters and digits only
-            return core.lower(), word[len(core) :]
-        return word, b""
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encodes the words that the table lacks, each distinct part of them once."""
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _add(self, word: str, ids: bytes) -> bytes:
+        self.ids[word] = ids
+        self.size += ENTRY_BYTES + len(word) + len(ids)
+        return ids
+
+    def _unit(self, word: str) -> bytes:
+        """Ids of a word or of the punctuation behind it, encoded once."""
+        found = self.ids.get(word)
+        if found is not None:
+            return found
+        if self.plain and word.isalpha() and max(word) < "\u0100":
+            # Latin letters form one unit, which goes straight to the vocabulary's merges.
+            lower = word.lower()
+            if lower != word:
+                return self._add(word, self._unit(lower))
+            (shown, _), = SHOWN.pre_tokenize_str(word)
+            return self._add(word, np.array([t.id for t in self.tokenizer.model.tokenize(shown)], dtype="<u4").tobytes())
+        return self._add(word, self._encode(word))
+
+    def learn(self, words: set[str]) -> None:
+        """Adds the words that the table lacks."""
         if self.size > TABLE_BYTES:
             self.ids, self.size = {}, 0
-        new = words.difference(self.ids)
-        parts = {word: self._parts(word) for word in new}
-        single = sorted({x for pair in parts.values() for x in pair}.difference(self.ids))
-        self._add(single, self._encode([x.decode() for x in single]))
-        joined = [word for word in new if word not in self.ids]
-        self._add(joined, [self.ids[core] + self.ids[marks] for core, marks in map(parts.__getitem__, joined)])
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+        for word in words.difference(self.ids):
+            core = word.rstrip(MARKS)
+            if self.plain and core != word and core[-1:].isalnum() and core[-1] < "\u0100":
+                self._add(word, self._unit(core) + self._unit(word[len(core) :]))
+            else:
+                self._unit(word)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        split = [text.split() for text in texts]  # bytes split at ASCII white space only
+        # Other white space stays inside words; the tokenizer drops it there.
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         self.learn(set().union(*split))
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
@@ -94,46 +103,23 @@ def _table(path: str) -> WordTable:
     return WordTable(path)
 
 
-def _slices(texts: pa.Array) -> Iterator[list[bytes]]:
-    held, size = [], 0
-    for text in texts.cast(pa.binary()):
-        held.append(text.as_py() or b"")
-        size += len(held[-1])
-        if size >= SLICE_BYTES:
-            yield held
-            held, size = [], 0
-    yield held
-
-
-def encode_words(text: Column, tokenizer: str) -> Column:
-    """Ids of each text as little-endian 32-bit numbers; NULL and empty texts have none.
+def encoded_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``(doc_id, ids, decoded)`` for every row of ``docs``, repeated rows included.
 
-    ``tokenizer`` is a path that every executor can open.
+    ``ids`` are little-endian 32-bit numbers; ``decoded`` holds their pieces,
+    joined by spaces.  NULL and empty texts have no ids.  ``tokenizer`` is a
+    path that every executor can open.
     """
 
-    @arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        table = _table(tokenizer)
-        return pa.array([ids for part in _slices(texts) for ids in table.encode(part)], pa.binary())
-
-    return encode(text)
-
-
-def decode_words(ids: Column, tokenizer: str) -> Column:
-    """The pieces of each text's ids, joined by spaces; NULL gives NULL."""
-
-    @arrow_udf("string")
-    def decode(found: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(tokenizer)
-        return pa.array([table.decode(x.as_py()) if x.is_valid else None for x in found], pa.string())
+        for doc_ids, texts in text_slices(batches):
+            ids = table.encode(texts)
+            decoded = pa.array(map(table.decode, ids), pa.string())
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(ids, pa.binary()), decoded], names=["doc_id", "ids", "decoded"])
 
-    return decode(ids)
-
-
-def encoded_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``(doc_id, ids, decoded)`` for every row of ``docs``, repeated rows included."""
-    encoded = docs.select("doc_id", encode_words(F.col("text"), tokenizer).alias("ids"))
-    return encoded.withColumn("decoded", decode_words(F.col("ids"), tokenizer))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string"
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def document_words(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
