@@ -15,6 +15,7 @@ a larger one is joined with a shuffle instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -297,22 +298,25 @@ def trip_natural_keys(clean: DataFrame) -> DataFrame:
     return add_row_id(clean, "id_originale").withColumns(cols)
 
 
-def build_fact(clean: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None) -> DataFrame:
+def build_fact(
+    clean: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """The trip fact: one row per clean trip with eight resolved keys.
 
     ``dims`` are the dimension tables as stored; keys are looked up in them,
     never recomputed.  Broadcast lookups keep the fact rows where they are:
-    the fact is built without shuffling trips.
+    the fact is built without shuffling trips.  ``carry`` names further columns
+    of ``clean`` to keep.
     """
     trips = trip_natural_keys(clean)
     for spec in DIMENSIONS:
         on = {f"{spec.name}__{n}": n for n in spec.natural}
         rows = (dim_rows or {}).get(spec.name)
         trips = lookup_key(trips, dims[spec.name], on, spec.key, alias=spec.fact_key, row_count=rows)
-    return project_fact(add_row_id(trips, "id_corsa"))
+    return project_fact(add_row_id(trips, "id_corsa"), carry)
 
 
-def project_fact(joined: DataFrame) -> DataFrame:
+def project_fact(joined: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Keeps the two ids, the eight keys and the eleven measures of the fact.
 
     Minutes are stored as their absolute value; seconds keep their sign.
@@ -335,5 +339,6 @@ def project_fact(joined: DataFrame) -> DataFrame:
         F.col("id_originale"),
         *[F.col(s.fact_key) for s in DIMENSIONS],
         *[e.alias(n) for n, e in measures.items()],
+        *carry,
     )
-    return keyed.select(*FACT_COLUMNS)
+    return keyed.select(*FACT_COLUMNS, *carry)
