@@ -5,6 +5,7 @@ from test_golden import golden
 from tripmart.operators.cleaning import clean_trips
 from tripmart.plans.star import build_star
 from tripmart.plans.stored_star import compare_marts, star_from_csv, star_through_arrow
+from tripmart.sources.arrow_ipc import read_arrow_ipc, write_arrow_ipc
 from tripmart.sources.csv import write_feed_csv
 
 
@@ -29,3 +30,10 @@ def test_marts_over_parquet_and_arrow(spark, golden, scratch):
     assert by_zone == {"Astoria": (10.0, 10.0), "Central Harlem": (24.0, 24.0), None: (None, 11.0)}
     months = {r.nome_mese: (r.trips_inner, r.trips_left) for r in rows if r.mart == "trips_by_month"}
     assert months == {"December": (1, 1), "February": (3, 3), "January": (2, 2)}
+
+
+def test_arrow_files_of_a_table_without_rows(spark, scratch):
+    empty = spark.createDataFrame([], "a long, b string, c double, d date")
+    assert write_arrow_ipc(empty, f"{scratch}/none") == 0
+    again = read_arrow_ipc(spark, f"{scratch}/none")
+    assert again.collect() == [] and again.dtypes == empty.dtypes

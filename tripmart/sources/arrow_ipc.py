@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.ipc as ipc
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tripmart.config import local_path
 
@@ -68,7 +68,9 @@ class ArrowIpcReader(DataSourceReader):
                 parts.append(BatchRange(f, first, min(n, first + self.per_partition)))
         return parts
 
-    def read(self, partition: BatchRange):
+    def read(self, partition: BatchRange | None):
+        if partition is None:  # no file has a batch
+            return
         with pa.memory_map(partition.file) as src:
             reader = ipc.open_file(src)
             for i in range(partition.first, partition.stop):
@@ -138,8 +140,12 @@ def write_arrow_ipc(df, path: str, rows_per_batch: int = 1024) -> int:
     written = df.mapInArrow(write, "file string, rows long").collect()
     root = local_path(target)
     os.makedirs(root, exist_ok=True)
+    files = sorted(os.path.basename(r.file) for r in written)
+    if not files:  # a table without rows keeps its columns in a file without batches
+        files = [f"part-none-{uuid.uuid4().hex[:8]}.arrow"]
+        ipc.new_file(os.path.join(root, files[0]), to_arrow_schema(df.schema)).close()
     draft = os.path.join(root, f".{uuid.uuid4().hex}.json")
     with open(draft, "w") as f:
-        json.dump(sorted(os.path.basename(r.file) for r in written), f)
+        json.dump(files, f)
     os.replace(draft, os.path.join(root, FILE_LIST))
     return sum(r.rows for r in written)
