@@ -1,50 +1,121 @@
 """Distributed scan of Arrow IPC (Feather v2) files.
 
-A Python data source named ``arrow_ipc``.  Planning reads only the file
-footers and splits every file into ranges of record batches; each range is
-one input partition, read by an executor with memory-mapped random access to
-its batches and handed to Spark as Arrow record batches, without per-row
-conversion.  No row is read twice and none is skipped: ranges tile each
-file's batches exactly.
+A Python data source named ``arrow_ipc``.  Every file is split into ranges of
+record batches; each range is one input partition, read by an executor with
+memory-mapped random access to its batches and handed to Spark as Arrow record
+batches, without per-row conversion.
 
-    spark.dataSource.register(ArrowIpcDataSource)
-    spark.read.format("arrow_ipc").option("batchesPerPartition", "8").load(path)
+Files written here carry the smallest and largest value of their whole-number
+and date columns: for each file in the folder's file list, for each record
+batch beside the batch.  A filter on such a column leaves out files when the
+scan is planned, and batches when they are read.
+
+    read_arrow_ipc(spark, path).where("id_data between 10 and 40")
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.ipc as ipc
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource, DataSourceReader, EqualTo, Filter, GreaterThan, GreaterThanOrEqual, In, InputPartition, LessThan,
+    LessThanOrEqual,
+)
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tripmart.config import local_path
 
 
 FILE_LIST = "_files.json"
+# Python sources receive filters only in sessions that say so.
+PUSHDOWN_KEY = "spark.sql.python.filterPushdown.enabled"
+RANGES = b"ranges"
+EPOCH = dt.date(1970, 1, 1)
+
+# Smallest and largest value per column, dates as days since 1970; a column of NULLs has None for both.
+Ranges = dict[str, tuple[int | None, int | None]]
+
+
+def value_ranges(batch: pa.RecordBatch) -> Ranges:
+    """The ranges of the batch's whole-number and date columns."""
+    ranges = {}
+    for field, column in zip(batch.schema, batch.columns):
+        if pa.types.is_date32(field.type):
+            column = column.cast(pa.int32())
+        elif not pa.types.is_integer(field.type):
+            continue
+        ends = pc.min_max(column).as_py()
+        ranges[field.name] = ends["min"], ends["max"]
+    return ranges
+
+
+def merge_ranges(parts: Iterable[Ranges]) -> Ranges:
+    merged: dict[str, list[int]] = {}
+    for ranges in parts:
+        for name, ends in ranges.items():
+            merged.setdefault(name, []).extend(e for e in ends if e is not None)
+    return {name: (min(ends, default=None), max(ends, default=None)) for name, ends in merged.items()}
+
+
+def wanted_range(condition: Filter) -> tuple[str, int | None, int | None] | None:
+    """``(column, lowest, highest)`` that ``condition`` can accept, None for an open end; None if it sets no range."""
+    if not isinstance(condition, (EqualTo, GreaterThan, GreaterThanOrEqual, In, LessThan, LessThanOrEqual)):
+        return None
+    values = condition.value if isinstance(condition, In) else [condition.value]
+    # A comparison with NULL accepts nothing, so a NULL in a list adds nothing.
+    values = [(v - EPOCH).days if type(v) is dt.date else v for v in values if v is not None]
+    if len(condition.attribute) > 1 or not values or any(type(v) is not int for v in values):
+        return None
+    low = None if isinstance(condition, (LessThan, LessThanOrEqual)) else min(values)
+    high = None if isinstance(condition, (GreaterThan, GreaterThanOrEqual)) else max(values)
+    return condition.attribute[0], low, high
+
+
+def may_match(ranges: Ranges, wanted: Iterable[tuple[str, int | None, int | None]]) -> bool:
+    """Whether rows with values in ``ranges`` can meet every wanted range; columns without a range can."""
+    for name, low, high in wanted:
+        if name in ranges:
+            least, most = ranges[name]
+            if least is None or (low is not None and most < low) or (high is not None and least > high):
+                return False
+    return True
+
+
+@dataclass
+class IpcFile:
+    path: str
+    batches: int
+    ranges: Ranges
 
 
-def list_ipc_files(path: str) -> list[str]:
+def list_ipc_files(path: str) -> list[IpcFile]:
     """Arrow IPC files of ``path`` (a file or a folder), in name order.
 
-    A folder written by :func:`write_arrow_ipc` lists its files; others there
-    were left by failed attempts or earlier writes.
+    A folder written by :func:`write_arrow_ipc` lists its files, and only the
+    list is read; others there were left by failed attempts or earlier writes.
+    Of files from elsewhere the footers are read.
     """
     root = local_path(path)
-    if os.path.isfile(root):
-        return [root]
     if os.path.exists(listed := os.path.join(root, FILE_LIST)):
         with open(listed) as f:
-            return [os.path.join(root, name) for name in json.load(f)]
-    names = sorted(
-        n for n in os.listdir(root) if n.endswith((".arrow", ".feather", ".ipc")) and not n.startswith((".", "_"))
-    )
-    return [os.path.join(root, n) for n in names]
+            return [IpcFile(os.path.join(root, x["file"]), x["batches"], x["ranges"]) for x in json.load(f)]
+    names = [root]
+    if not os.path.isfile(root):
+        found = [n for n in os.listdir(root) if n.endswith((".arrow", ".feather", ".ipc"))]
+        names = [os.path.join(root, n) for n in sorted(found) if not n.startswith((".", "_"))]
+    files = []
+    for name in names:
+        with pa.memory_map(name) as source:
+            files.append(IpcFile(name, ipc.open_file(source).num_record_batches, {}))
+    return files
 
 
 @dataclass
@@ -55,18 +126,23 @@ class BatchRange(InputPartition):
 
 
 class ArrowIpcReader(DataSourceReader):
-    def __init__(self, files: list[str], per_partition: int):
+    def __init__(self, files: list[IpcFile], per_partition: int):
         self.files = files
         self.per_partition = per_partition
+        self.wanted: list[tuple[str, int | None, int | None]] = []
+
+    def pushFilters(self, filters):
+        """Remember the ranges that filters ask for; Spark still applies every filter to the rows."""
+        self.wanted = [wanted for f in filters if (wanted := wanted_range(f))]
+        return filters
 
     def partitions(self):
-        parts = []
-        for f in self.files:
-            with pa.memory_map(f) as src:
-                n = ipc.open_file(src).num_record_batches
-            for first in range(0, n, self.per_partition):
-                parts.append(BatchRange(f, first, min(n, first + self.per_partition)))
-        return parts
+        return [
+            BatchRange(f.path, first, min(f.batches, first + self.per_partition))
+            for f in self.files
+            if may_match(f.ranges, self.wanted)
+            for first in range(0, f.batches, self.per_partition)
+        ]
 
     def read(self, partition: BatchRange | None):
         if partition is None:  # no file has a batch
@@ -74,7 +150,11 @@ class ArrowIpcReader(DataSourceReader):
         with pa.memory_map(partition.file) as src:
             reader = ipc.open_file(src)
             for i in range(partition.first, partition.stop):
-                yield reader.get_batch(i)
+                # This maps the batch; its columns are read from disk only when Spark takes them.
+                batch, metadata = reader.get_batch_with_custom_metadata(i)
+                ranges = json.loads(metadata[RANGES]) if metadata and RANGES in metadata else {}
+                if may_match(ranges, self.wanted):
+                    yield batch
 
 
 class ArrowIpcDataSource(DataSource):
@@ -84,14 +164,14 @@ class ArrowIpcDataSource(DataSource):
     def name(cls) -> str:
         return "arrow_ipc"
 
-    def _files(self) -> list[str]:
+    def _files(self) -> list[IpcFile]:
         files = list_ipc_files(self.options["path"])
         if not files:
             raise FileNotFoundError(f"no Arrow IPC files under {self.options['path']}")
         return files
 
     def schema(self):
-        with pa.memory_map(self._files()[0]) as src:
+        with pa.memory_map(self._files()[0].path) as src:
             return from_arrow_schema(ipc.open_file(src).schema)
 
     def reader(self, schema):
@@ -99,8 +179,12 @@ class ArrowIpcDataSource(DataSource):
 
 
 def read_arrow_ipc(spark, path: str, batches_per_partition: int = 4):
-    """Reads Arrow IPC files under ``path`` as a DataFrame, in parallel."""
+    """Reads Arrow IPC files under ``path`` as a DataFrame, in parallel.
+
+    This registers the source and lets the session hand filters to Python sources.
+    """
     spark.dataSource.register(ArrowIpcDataSource)
+    spark.conf.set(PUSHDOWN_KEY, "true")
     return (
         spark.read.format("arrow_ipc")
         .option("batchesPerPartition", str(batches_per_partition))
@@ -123,27 +207,31 @@ def write_arrow_ipc(df, path: str, rows_per_batch: int = 1024) -> int:
         pid = TaskContext.get().partitionId()
         name = os.path.join(local_path(target), f"part-{pid:05d}-{uuid.uuid4().hex[:8]}.arrow")
         os.makedirs(os.path.dirname(name), exist_ok=True)
-        rows = 0
-        writer = None
+        rows = count = 0
+        writer, total = None, {}
         for batch in batches:
             if writer is None:
                 writer = ipc.new_file(name, batch.schema)
             for start in range(0, batch.num_rows, rows_per_batch):
                 piece = batch.slice(start, rows_per_batch)
-                writer.write_batch(piece)
+                ranges = value_ranges(piece)
+                writer.write_batch(piece, custom_metadata={RANGES: json.dumps(ranges)})
+                total = merge_ranges([total, ranges])
                 rows += piece.num_rows
+                count += 1
         if writer is not None:
             writer.close()
-            yield pa.RecordBatch.from_pydict({"file": [name], "rows": [rows]})
+            entry = {"file": os.path.basename(name), "batches": count, "ranges": total}
+            yield pa.RecordBatch.from_pydict({"entry": [json.dumps(entry)], "rows": [rows]})
 
     # One row per partition.
-    written = df.mapInArrow(write, "file string, rows long").collect()
+    written = df.mapInArrow(write, "entry string, rows long").collect()
     root = local_path(target)
     os.makedirs(root, exist_ok=True)
-    files = sorted(os.path.basename(r.file) for r in written)
+    files = sorted((json.loads(r.entry) for r in written), key=lambda entry: entry["file"])
     if not files:  # a table without rows keeps its columns in a file without batches
-        files = [f"part-none-{uuid.uuid4().hex[:8]}.arrow"]
-        ipc.new_file(os.path.join(root, files[0]), to_arrow_schema(df.schema)).close()
+        files = [{"file": f"part-none-{uuid.uuid4().hex[:8]}.arrow", "batches": 0, "ranges": {}}]
+        ipc.new_file(os.path.join(root, files[0]["file"]), to_arrow_schema(df.schema)).close()
     draft = os.path.join(root, f".{uuid.uuid4().hex}.json")
     with open(draft, "w") as f:
         json.dump(files, f)
