@@ -1,10 +1,9 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Each language has a model of runs of four characters.  Texts are reduced to 64
-character classes (letters in lower case; anything else parts words), so a run
-is a 24-bit number and a model of any corpus holds at most 64^4 runs.  Run
-numbers are kept in sorted arrays, one per length, with the log probability
-under every language beside them.
+Each language has a model of runs of four characters: letters in lower case,
+with a gap for anything between them.  A character takes 16 bits, so a run is a
+64-bit number.  Run numbers are kept in sorted arrays, one per length, with the
+log probability under every language beside them.
 
 The language with the lowest cross-entropy per character wins.  It is accepted
 if that cross-entropy is no higher than nearly all texts of the language have, given their length.
@@ -27,44 +26,49 @@ from pyspark.sql.functions import arrow_udf
 from tripmart.llm.common import read_table
 
 ORDER = 4
-CLASS_BITS = 6
-CLASSES = 1 << CLASS_BITS
+CHAR_BITS = 16
 DISCOUNT = 0.75
 UNKNOWN = "und"
 # Characters handled at once, which bounds a task's memory.
 CHUNK = 1 << 20
-# Documents on which the limits of acceptance are set.
-CALIBRATION_SAMPLE = 5_000
+# Each language is learned from whole documents with about this many characters, drawn from all of
+# its documents, so a model's size doesn't grow with the corpus.
+TRAINING_CHARS = 8_000_000
+# Documents of each language on which its limit of acceptance is set.
+CALIBRATION_SAMPLE = 2_000
 ACCEPTED_SHARE = 0.995
 
 
 @lru_cache(maxsize=1)
-def _class_table() -> np.ndarray:
-    """Class of each code point below 2^17: 0 for non-letters, 1-26 for a-z, the rest spread over 27-63."""
-    table = np.zeros(1 << 17, dtype=np.uint8)
-    for code in range(1 << 17):
+def _letters() -> np.ndarray:
+    """The 16-bit character of each code point below 2^18, which has all letters; 0 for non-letters.
+
+    Letters from U+10000 on share the numbers of the surrogates and private characters, which are no letters.
+    """
+    table = np.zeros(1 << 18, dtype=np.uint16)
+    for code in range(len(table) - 1):
         if unicodedata.category(char := chr(code))[0] == "L":
             lower = ord(char.lower()[0])
-            table[code] = lower - 96 if 97 <= lower <= 122 else 27 + lower * 7 % (CLASSES - 27)
+            table[code] = lower if lower < 1 << 16 else 0xD800 + lower % 0x2000
     return table
 
 
 def runs(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """``(runs, text)``: the number of each run of four classes, and the text it ends in.
+    """``(runs, text)``: the number of each run of four characters, and the text it ends in.
 
     Each text starts after three gaps and ends in one, so no run reaches into another text.
     Several non-letters in a row are one gap, and a gap after a gap has no run.
     """
     codes = np.frombuffer("".join([f"\0\0\0{t}\0" for t in texts]).encode("utf-32-le", "replace"), dtype="<u4")
-    kinds = _class_table()[np.minimum(codes, (1 << 17) - 1)]
+    kinds = _letters()[np.minimum(codes, (1 << 18) - 1)]
     text = np.repeat(np.arange(len(texts)), [len(t) + ORDER for t in texts])
     keep = (kinds != 0) | (codes == 0)
     keep[1:] |= kinds[:-1] != 0
-    kinds, text = kinds[keep].astype(np.uint32), text[keep]
+    kinds, text = kinds[keep].astype(np.uint64), text[keep]
     numbers = kinds.copy()
     for back in range(1, ORDER):
-        numbers[back:] |= kinds[:-back] << np.uint32(CLASS_BITS * back)
-    whole = (numbers & np.uint32(CLASSES * CLASSES - 1)) != 0
+        numbers[back:] |= kinds[:-back] << np.uint64(CHAR_BITS * back)
+    whole = (numbers & np.uint64((1 << 2 * CHAR_BITS) - 1)) != 0
     return numbers[whole], text[whole]
 
 
@@ -82,7 +86,7 @@ def chunks(texts: pa.Array) -> Iterator[list[str]]:
 
 
 def count_runs(docs: DataFrame) -> DataFrame:
-    """``(lang, run, n)`` over all of ``docs (lang, text)``."""
+    """``(lang, run, n)`` over all of ``docs (lang, text)``; runs are signed here, as Spark has no other numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, tuple[np.ndarray, np.ndarray]] = {}
@@ -91,12 +95,12 @@ def count_runs(docs: DataFrame) -> DataFrame:
             for lang in languages.unique():
                 for part in chunks(batch.column(1).filter(pc.equal(languages, lang))):
                     found = np.unique(runs(part)[0], return_counts=True)
-                    old = seen.get(lang.as_py(), (np.empty(0, np.uint32), np.empty(0, np.int64)))
+                    old = seen.get(lang.as_py(), (np.empty(0, np.uint64), np.empty(0, np.int64)))
                     keys, place = np.unique(np.concatenate([old[0], found[0]]), return_inverse=True)
                     counts = np.bincount(place, np.concatenate([old[1], found[1]]), len(keys)).astype(np.int64)
                     seen[lang.as_py()] = keys, counts
         for lang, (keys, counts) in seen.items():
-            columns = [pa.array([lang] * len(keys), pa.string()), pa.array(keys.astype(np.int64)), pa.array(counts)]
+            columns = [pa.array([lang] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(counts)]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "run", "n"])
 
     counted = docs.select("lang", "text").dropna().mapInArrow(run, "lang string, run long, n long")
@@ -109,26 +113,26 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class Counts:
-    """One language's runs of 1 to 4 classes in sorted arrays, with what Kneser-Ney needs of each context."""
+    """One language's runs of 1 to 4 characters in sorted arrays, with what Kneser-Ney needs of each context."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
         self.levels = []
         for length in range(ORDER, 0, -1):
-            contexts, start = np.unique(keys >> np.uint32(CLASS_BITS), return_index=True)
+            contexts, start = np.unique(keys >> np.uint64(CHAR_BITS), return_index=True)
             followers = np.diff(np.append(start, len(keys)))
             self.levels.append((keys, counts, contexts, np.add.reduceat(counts, start), followers))
-            # A shorter run counts once for each different class before it.
-            keys, counts = np.unique(keys & np.uint32((1 << CLASS_BITS * (length - 1)) - 1), return_counts=True)
+            # A shorter run counts once for each different character before it.
+            keys, counts = np.unique(keys & np.uint64((1 << CHAR_BITS * (length - 1)) - 1), return_counts=True)
 
     def probability(self, wanted: np.ndarray, level: int = 0) -> np.ndarray:
-        """Interpolated probability of each run's last class after the others."""
+        """Interpolated probability of each run's last character after the others."""
         if level == ORDER:
-            return np.full(len(wanted), 1 / CLASSES)
+            return np.full(len(wanted), 1 / (1 << CHAR_BITS))
         keys, counts, contexts, totals, followers = self.levels[level]
         at, known = _find(keys, wanted)
         above = np.where(known, np.maximum(counts[at] - DISCOUNT, 0), 0)
-        context, seen = _find(contexts, wanted >> np.uint32(CLASS_BITS))
-        shorter = self.probability(wanted & np.uint32((1 << CLASS_BITS * (ORDER - level - 1)) - 1), level + 1)
+        context, seen = _find(contexts, wanted >> np.uint64(CHAR_BITS))
+        shorter = self.probability(wanted & np.uint64((1 << CHAR_BITS * (ORDER - level - 1)) - 1), level + 1)
         return np.where(seen, (above + DISCOUNT * followers[context] * shorter) / totals[context], shorter)
 
 
@@ -144,7 +148,7 @@ class Model:
     table: np.ndarray = field(init=False)
 
     def __post_init__(self):
-        self.keys = np.unique(np.concatenate([c.levels[0][0] for c in self.counts] or [np.zeros(1, np.uint32)]))
+        self.keys = np.unique(np.concatenate([c.levels[0][0] for c in self.counts] or [np.zeros(1, np.uint64)]))
         self.table = self.logs(self.keys)
 
     def logs(self, wanted: np.ndarray) -> np.ndarray:
@@ -204,16 +208,32 @@ def identify(text: Column, model: Model) -> Column:
     return run(text)
 
 
+def _drawn(docs: DataFrame, share: str, seed: int) -> DataFrame:
+    """Rows drawn by a hash of their contents, as many as the column ``share`` (0 to 1) says."""
+    return docs.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1_000_000)) < F.col(share) * 1_000_000)
+
+
 def learn(docs: DataFrame) -> Model:
-    """Fit models on all rows of ``docs (doc_id, lang, text)`` with a language, and limits on a sample."""
-    # At most 64^4 runs per language.
-    counted = count_runs(docs).toPandas().sort_values(["lang", "run"])
-    fitted = {lang: Counts(x["run"].to_numpy(np.uint32), x["n"].to_numpy(np.int64)) for lang, x in counted.groupby("lang")}
+    """Fit models and limits of acceptance on samples of ``docs (doc_id, lang, text)``, drawn per language."""
+    docs = docs.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
+    sizes = docs.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"), F.count("*").alias("docs"))
+    shares = sizes.select(
+        "lang",
+        F.least(F.lit(1.0), TRAINING_CHARS / F.greatest("chars", F.lit(1))).alias("learned"),
+        F.least(F.lit(1.0), CALIBRATION_SAMPLE / F.col("docs")).alias("checked"),
+    )
+    docs = docs.join(F.broadcast(shares), "lang")
+    # At most as many runs per language as its sample has characters.
+    counted = count_runs(_drawn(docs, "learned", 1)).toPandas()
+    fitted = {}
+    for lang, found in counted.groupby("lang"):
+        keys = found["run"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        fitted[lang] = Counts(keys[order], found["n"].to_numpy(np.int64)[order])
     model = Model(list(fitted), list(fitted.values()))
     if not fitted:
         return model
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_SAMPLE).distinct()
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("lang", identify(F.col("text"), model).alias("x"), F.length("text").alias("n"))
+    sample = _drawn(docs, "checked", 2).select("lang", identify(F.col("text"), model).alias("x"), F.length("text").alias("n"))
     found = sample.filter("x.lang = lang").select("lang", "x.cross_entropy", "n").toPandas()
     limits = np.full((len(fitted), 2), np.inf)
     for i, lang in enumerate(fitted):
