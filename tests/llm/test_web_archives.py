@@ -68,5 +68,28 @@ def test_conversion_round_trip(spark, scratch):
     assert len({r.record_id for r in got.values()}) == 6
 
 
+def test_equal_records_and_bare_line_feeds(spark, scratch):
+    """Equal records get ids of their own, so one keeps the payload and the others refer to it."""
+    body = b"old page\r\n\r\n\n\n" * 200
+    record = (b"http://a/", b"HTTP/1.0 200 OK\nName: x\n\n" + body)
+    os.mkdir(f"{scratch}/arc")
+    for name in ("a.arc", "b.arc"):
+        with open(f"{scratch}/arc/{name}", "wb") as f:
+            f.write(arc(V1, [record, record, (b"http://b/", b"HTTP/0.9 no end of headers")]))
+    wa.convert_arc_files(spark, f"{scratch}/arc", f"{scratch}/warc", F.col("url"))
+    got = wa.read_warc_files(spark, f"{scratch}/warc").collect()
+    assert len(got) == 6 == len({r.record_id for r in got})
+    [kept] = [r for r in got if r.url == "http://a/" and r.type == "response"]
+    assert kept.payload == body and kept.http_head == "HTTP/1.0 200 OK\nName: x\n\n"
+    assert [r.refers_to for r in got if r.type == "revisit"] == [kept.record_id] * 3
+    assert [r.payload for r in got if r.url == "http://b/"] == [b"", b""]
+
+
+def test_no_archives(spark, scratch):
+    os.mkdir(f"{scratch}/arc")
+    wa.convert_arc_files(spark, f"{scratch}/arc", f"{scratch}/warc", F.col("url"))
+    assert wa.read_warc_files(spark, f"{scratch}/warc").collect() == []
+
+
 def test_base_32_digests():
     assert wa._sha1_hex("sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ") == hashlib.sha1(b"").hexdigest()

@@ -4,7 +4,7 @@ An ARC file opens with a version block that names the fields of its record
 lines: five in version 1, ten in version 2.  Each record line declares how many
 bytes follow it, and only that length says where the record ends.  ARC has no
 record ids, types or digests; they are made up here from what it does hold, so
-that the same file always converts to the same WARC records.
+that the same file in the same place always converts to the same WARC records.
 
 Archives are read and written by Spark as gzip files, in any store it reaches.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -105,19 +106,25 @@ def read_arc(data: bytes) -> Iterator[dict]:
         yield record | {"block": reader.take(int(record["length"]))}
 
 
-def _as_warc(record: dict) -> tuple:
+def _split_http(block: bytes) -> tuple[bytes, bytes]:
+    """HTTP headers with the empty line after them, and the payload.  Old servers end lines in a bare line feed."""
+    end = re.search(rb"\r?\n\r?\n", block)
+    return (block[: end.end()], block[end.end() :]) if end else (block, b"")
+
+
+def _as_warc(record: dict, place: str) -> tuple:
+    """``record`` with what WARC needs; ``place``, its archive and number there, tells equal records apart."""
     block, url = record["block"], record["url"]
     head, payload = b"", block
     if block.startswith(b"HTTP/"):
-        head, gap, payload = block.partition(b"\r\n\r\n")
-        head += gap
+        head, payload = _split_http(block)
         kind, content_type = "response", "application/http; msgtype=response"
     else:
         kind, content_type = "resource", record["content_type"]
     digits = record["date"].ljust(14, "0")
     date = f"{digits[:4]}-{digits[4:6]}-{digits[6:8]}T{digits[8:10]}:{digits[10:12]}:{digits[12:14]}Z"
     digest = hashlib.sha1(payload)
-    name = f"{url} {digits} {record['ip']} {hashlib.sha1(block).hexdigest()}"
+    name = f"{url} {digits} {record['ip']} {hashlib.sha1(block).hexdigest()} {place}"
     record_id = f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}"
     return record_id, kind, date, url, record["ip"], content_type, head.decode("latin-1"), payload, len(payload), digest.hexdigest()
 
@@ -135,8 +142,8 @@ def _batches(rows: Iterator[tuple], names: list[str], types: list) -> Iterator[p
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], names=names)
 
 
-def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-    return (content.as_py() for batch in batches for content in batch.column(0))
+def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    return ((path.as_py(), content.as_py()) for batch in batches for path, content in zip(*batch.columns))
 
 
 def read_arc_files(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -146,10 +153,12 @@ def read_arc_files(spark: SparkSession, path: str, payloads: bool = True) -> Dat
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (_as_warc(record) for data in _files(batches) for record in read_arc(data))
+        rows = (
+            _as_warc(record, f"{path} {number}") for path, data in _files(batches) for number, record in enumerate(read_arc(data))
+        )
         return _batches(rows if payloads else ((*r[:7], None, *r[8:]) for r in rows), _NAMES, _TYPES)
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, _RECORDS)
+    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, _RECORDS)
 
 
 def _header(name: str, value: Column) -> Column:
@@ -226,21 +235,21 @@ def read_warc_files(spark: SparkSession, path: str, payloads: bool = True) -> Da
 
     def row(fields: dict[str, str], block: bytes) -> tuple:
         http = "application/http" in fields.get("content-type", "")
-        head, gap, payload = block.partition(b"\r\n\r\n") if http else (b"", b"", block)
+        head, payload = _split_http(block) if http else (b"", block)
         revisit = fields["warc-type"] == "revisit"
         digest = _sha1_hex(fields["warc-payload-digest"]) if "warc-payload-digest" in fields else None
         if not revisit and digest not in (None, found := hashlib.sha1(payload).hexdigest()):
             raise ValueError(f"payload of {fields['warc-record-id']} has digest {found}, not {digest}")
         return (
             fields["warc-record-id"].strip("<>"), fields["warc-type"], fields["warc-date"], fields.get("warc-target-uri"),
-            fields.get("warc-ip-address"), fields.get("content-type"), (head + gap).decode("latin-1"),
+            fields.get("warc-ip-address"), fields.get("content-type"), head.decode("latin-1"),
             payload if payloads and not revisit else None, None if revisit else len(payload), digest,
             fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row(*record) for data in _files(batches) for record in read_warc(data))
+        rows = (row(*record) for _, data in _files(batches) for record in read_warc(data))
         return _batches(rows, [*_NAMES, "refers_to"], [*_TYPES, pa.string()])
 
-    files = spark.read.format("binaryFile").load(path).select("content")
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(run, f"{_RECORDS}, refers_to string")
