@@ -233,8 +233,10 @@ def learn(docs: DataFrame) -> Model:
     model = Model(list(fitted), list(fitted.values()))
     if not fitted:
         return model
-    sample = _drawn(docs, "checked", 2).select("lang", identify(F.col("text"), model).alias("x"), F.length("text").alias("n"))
-    found = sample.filter("x.lang = lang").select("lang", "x.cross_entropy", "n").toPandas()
+    scored = _drawn(docs, "checked", 2).select("lang", identify(F.col("text"), model).alias("x"), F.length("text").alias("n"))
+    found = scored.select("lang", F.col("x.lang").alias("nearest"), "x.cross_entropy", "n").toPandas()
+    # Chosen here, as Spark would test this before drawing the sample and so score every document.
+    found = found[found["nearest"] == found["lang"]]
     limits = np.full((len(fitted), 2), np.inf)
     for i, lang in enumerate(fitted):
         own = found[found["lang"] == lang]
