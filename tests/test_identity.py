@@ -53,3 +53,21 @@ def test_refunds_settle_as_many_charges_as_match(spark, small):
     expected = expected_pairs([tuple(r) for r in trips.collect()])
     assert Counter(tuple(r)[:-1] for r in got if r.stornata) == expected and sum(expected.values()) > 10
     assert abs(sum(r.Total_amount for r in got if r.stornata)) < 1e-6
+
+
+def test_only_trips_that_repeat_are_shuffled(spark, small):
+    clean = inputs.clean_trips(spark, small)
+    refunds = clean.where("Total_amount < 0")
+    trips = clean.union(clean.limit(20)).union(refunds.withColumns({a: -F.col(a) for a in AMOUNTS})).cache()
+    for mark in (with_durable_ids, with_settled_refunds):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            marked = mark(trips)
+            assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+            expected = Counter(map(tuple, marked.collect()))
+            # Too many to be sent to every task: the same result by a shuffle of all trips.
+            spark.conf.set("tripmart.broadcast.maxRows", "0")
+            assert Counter(map(tuple, mark(trips).collect())) == expected
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+            spark.conf.unset("tripmart.broadcast.maxRows")
