@@ -1,6 +1,6 @@
 """Physical plan checks: no Python UDFs, no shuffle in cleaning, broadcast lookups."""
 
-from tripmart.operators import dimensions
+from tripmart.operators import dimensions, quality
 from tripmart.plans import inputs, marts
 
 
@@ -51,3 +51,10 @@ def test_lookups_fall_back_to_shuffle_joins_above_the_limit(spark, small):
         spark.conf.unset("tripmart.broadcast.maxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_duplicates_are_counted_over_digests(spark):
+    rows = [("a", None, 1.0), ("a", None, 1.0), ("a", "", 1.0), (None, "a", 0.0), (None, "a", -0.0)]
+    found = quality.duplicate_rows(spark.createDataFrame(rows, "x string, y string, z double"), "green")
+    assert tuple(found.first()) == ("green", 5, 3, 2, 2)
+    assert "hashpartitioning(_digest" in _plan(found)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import calendar as cal
 from tripmart.functions.clock import is_clock_text, truncate_time
-from tripmart.functions.text import normalize_flag
+from tripmart.functions.text import normalize_flag, values_digest
 
 # Components of the total amount in each feed.
 GREEN_PARTS = ["Fare_amount", "Extra", "MTA_tax", "Tip_amount", "Tolls_amount", "Improvement_surcharge"]
@@ -114,8 +114,13 @@ def zone_name_variants(sides: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, feed: str) -> DataFrame:
-    """Exact duplicate accounting over all columns (NULL equals NULL)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Exact duplicate accounting over all columns (NULL equals NULL).
+
+    Rows are shuffled as SHA-256 digests of their values, not in full.
+    """
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    values = [(F.col(f"`{c}`") + F.lit(0.0) if t in ("double", "float") else F.col(f"`{c}`")).alias(c) for c, t in df.dtypes]
+    groups = df.select(values_digest(values).alias("_digest")).groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
