@@ -3,11 +3,12 @@
 import glob
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from tripmart.plans import inputs
-from tripmart.sources import arrow_ipc, csv
+from tripmart.sources import arrow_ipc, csv, tables
 from tripmart.sources.tables import read_green, read_yellow
 from tripmart.schemas import CLEAN_COLUMNS
 
@@ -76,3 +77,22 @@ def test_feed_csv_rejects_unparsable_field(spark, scratch):
         fh.write(header + "\n" + bad + "\n")
     with pytest.raises(Exception):
         csv.read_green_csv(spark, path).collect()
+
+
+def test_partitioned_tables_are_written_without_sorting(spark, scratch, monkeypatch):
+    # Spark leaves out the sort if a task may keep several files open.
+    allowed = []
+    write = DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        allowed.append(int(spark.conf.get(tables.OPEN_FILES_KEY)))
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(tables.OPEN_FILES_KEY)
+    # More partitions than files that may be open.
+    rows = spark.range(1000).selectExpr("id", "CAST(id % 150 AS STRING) AS part").coalesce(1)
+    tables.write_partitioned(rows, f"{scratch}/parts", "part")
+    assert allowed == [tables.OPEN_FILES] and spark.conf.get(tables.OPEN_FILES_KEY) == before
+    back = spark.read.schema(rows.schema).parquet(f"{scratch}/parts")
+    assert_same_rows(back.collect(), rows.collect())
