@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tripmart.operators.cleaning import CLEAN, DROPPED, routed_trips
 from tripmart.operators.dimensions import ZONE_PICKUP_DIM, dimension_members
 from tripmart.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
+from tripmart.sources.tables import write_partitioned
 
 PARTITION_COLUMN = "load_month"
 
@@ -59,7 +60,7 @@ def load_month(
         F.col("status").alias(OUTCOME_COLUMN),
     )
     folder = f"{table_path.rstrip('/')}/{PARTITION_COLUMN}={month or UNDATED}"
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(OUTCOME_COLUMN).parquet(folder)
+    write_partitioned(out, folder, OUTCOME_COLUMN, mode="overwrite")
 
 
 def read_loaded(spark: SparkSession, table_path: str, outcome: str = CLEAN) -> DataFrame:
