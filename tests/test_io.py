@@ -79,6 +79,14 @@ def test_feed_csv_rejects_unparsable_field(spark, scratch):
         csv.read_green_csv(spark, path).collect()
 
 
+def test_large_arrow_tables_fall_into_a_bounded_number_of_partitions():
+    files = [arrow_ipc.IpcFile(f"part-{i}", 20_000 + i, {}) for i in range(20)]
+    parts = arrow_ipc.ArrowIpcReader(files, 3).partitions()
+    assert len(parts) <= arrow_ipc.MOST_PARTITIONS + len(files)
+    read = [(p.file, batch) for p in parts for batch in range(p.first, p.stop)]
+    assert read == [(f.path, batch) for f in files for batch in range(f.batches)]
+
+
 def test_partitioned_tables_are_written_without_sorting(spark, scratch, monkeypatch):
     # Spark leaves out the sort if a task may keep several files open.
     allowed = []
