@@ -4,7 +4,7 @@ from test_golden import golden
 
 from tripmart.operators.cleaning import clean_trips
 from tripmart.plans.star import build_star
-from tripmart.plans.stored_star import compare_marts, star_from_csv, star_through_arrow
+from tripmart.plans.stored_star import arrow_fact, compare_marts, star_from_csv, star_through_arrow
 from tripmart.sources.arrow_ipc import read_arrow_ipc, write_arrow_ipc
 from tripmart.sources.csv import write_feed_csv
 
@@ -32,6 +32,22 @@ def test_marts_over_parquet_and_arrow(spark, golden, scratch):
     assert months == {"December": (1, 1), "February": (3, 3), "January": (2, 2)}
 
 
+def test_marts_load_only_their_columns_from_arrow(spark, golden, scratch):
+    star = build_star(spark, clean_trips(*golden).clean, f"{scratch}/star")
+    loaded = star_through_arrow(spark, star, f"{scratch}/arrow")
+    asked = []
+
+    def fact(columns):
+        asked.append(arrow_fact(spark, f"{scratch}/arrow", columns))
+        return asked[-1]
+
+    narrow = compare_marts(star, loaded, fact)
+    assert sorted(narrow.collect(), key=str) == sorted(compare_marts(star, loaded).collect(), key=str)
+    # Of 21 columns, a mart loads its keys and three measures.
+    assert [len(f.columns) for f in asked] == [4, 4, 4, 4, 4, 7]
+    assert all(f.count() == 6 for f in asked)
+
+
 def test_arrow_files_of_a_table_without_rows(spark, scratch):
     empty = spark.createDataFrame([], "a long, b string, c double, d date")
     assert write_arrow_ipc(empty, f"{scratch}/none") == 0

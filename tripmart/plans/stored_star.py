@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.config import fresh_dir, job_dir
 from tripmart.operators import cleaning as ops
 from tripmart.operators.dimensions import normalize_star_types
-from tripmart.operators.marts import INNER_MARTS, VIEW_MEASURES, mart_from_star, star_trip_view
+from tripmart.operators.marts import INNER_MARTS, VIEW_MEASURES, mart_fact_columns, mart_from_star, star_trip_view
 from tripmart.plans.cleaning import write_cleaned
 from tripmart.plans.star import build_star, star_of_feeds
+from tripmart.schemas import FACT_NAME
 from tripmart.sources.arrow_ipc import read_arrow_ipc, write_arrow_ipc
 from tripmart.sources.csv import read_clean_csv, read_green_csv, read_yellow_csv
 
@@ -60,14 +63,27 @@ def _answers(mart: DataFrame, name: str, form: str) -> DataFrame:
     return mart.select(F.lit(name).alias("mart"), *labels, *filled)
 
 
-def compare_marts(inner_star: dict[str, DataFrame], left_star: dict[str, DataFrame]) -> DataFrame:
+def arrow_fact(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The named columns of the fact that :func:`star_through_arrow` stored under ``path``."""
+    return normalize_star_types({FACT_NAME: read_arrow_ipc(spark, f"{path}/{FACT_NAME}", columns=columns)})[FACT_NAME]
+
+
+def compare_marts(
+    inner_star: dict[str, DataFrame],
+    left_star: dict[str, DataFrame],
+    left_fact: Callable[[list[str]], DataFrame] | None = None,
+) -> DataFrame:
     """The six inner marts of one star beside the left marts of another, one row per mart and group.
 
-    A group that one side lacks has NULL in that side's columns.
+    A group that one side lacks has NULL in that side's columns.  ``left_fact``
+    loads only the given columns of the left star's fact, for stores from which
+    Spark itself would read all of them for every mart.
     """
     rows = None
     for name in INNER_MARTS:
         for star, mart, form in ((inner_star, name, "inner"), (left_star, f"{name}_left", "left")):
+            if form == "left" and left_fact:
+                star = {**star, FACT_NAME: left_fact(mart_fact_columns(mart))}
             part = _answers(mart_from_star(star, mart), name, form)
             rows = part if rows is None else rows.unionByName(part)
     # Each side has a group once, so the maximum is its value; grouping matches NULL labels.
@@ -78,4 +94,6 @@ def compare_marts(inner_star: dict[str, DataFrame], left_star: dict[str, DataFra
 def compare_engine_marts(spark: SparkSession, base: str) -> DataFrame:
     """Builds the star, stores it as Parquet and as Arrow files and compares the marts over both."""
     star = star_of_feeds(spark, base)
-    return compare_marts(star, star_through_arrow(spark, star, fresh_dir(spark, "star-arrow")))
+    path = fresh_dir(spark, "star-arrow")
+    loaded = star_through_arrow(spark, star, path)
+    return compare_marts(star, loaded, lambda columns: arrow_fact(spark, path, columns))
