@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tripmart.llm import toxicity as tx
@@ -80,3 +81,18 @@ def test_no_labels_and_no_documents(spark):
     assert tx.keep_civil_documents(docs, labels.limit(0)).count() == docs.count()
     assert tx.keep_civil_documents(docs.limit(0), labels).count() == 0
     assert tx.keep_civil_documents(docs.withColumn("toxic", F.lit(1)), labels).count() == 322
+
+
+def test_a_task_passes_its_word_counts_on_before_they_grow():
+    texts = [" ".join(f"word{(7 * i + k) % 90}" for k in range(10)) for i in range(60)]
+    labels = [i % 2 for i in range(60)]
+    parts = list(tx._count_by_class([pa.RecordBatch.from_arrays([pa.array(texts), pa.array(labels)], names=["text", "toxic"])], tx._words_of, most=30))
+    assert len(parts) > 1 and max(p.num_rows for p in parts) < 30 + 10
+    found = {}
+    for word, toxic, clean in (row.values() for p in parts for row in p.to_pylist()):
+        a, b = found.get(word, (0, 0))
+        found[word] = a + toxic, b + clean
+    assert found == {
+        w: tuple(sum(w in t.split() for t, label in zip(texts, labels) if label == side) for side in (1, 0))
+        for w in {w for t in texts for w in t.split()}
+    }

@@ -14,7 +14,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +43,7 @@ REPORTING = frozenset("said says called wrote quote quoted word term slur dit é
 QUOTES = frozenset("\"'“”„«»‘’‹›")
 TOKEN = re.compile(r"\w(?:[\w@$!*]*\w)?|[\"“”„«»‹›]")
 KNOWN_WORDS = 400_000  # a task's memory of judged words starts anew at this many
+COUNTED_WORDS = 100_000  # a task passes its word counts on and starts anew at this many
 
 
 class Trie:
@@ -175,24 +175,37 @@ def _words_of(text: str | None) -> set[str]:
 def _misspelling_counts(model: Model):
     """Counts the toxic and clean texts that hold a misspelling of each term."""
 
-    def misspelled(text: str | None) -> set[str]:
-        scorer = _scorer(model)
-        return {term for word in _words_of(text) if (term := scorer.term(word)) and term != word}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(model)  # its memory of judged words ends with the task
+
+        def misspelled(text: str | None) -> set[str]:
+            return {term for word in _words_of(text) if (term := scorer.term(word)) and term != word}
+
+        return _count_by_class(batches, misspelled)
 
-    return lambda batches: _count_by_class(batches, misspelled)
+    return count
 
 
-def _count_by_class(batches: Iterator[pa.RecordBatch], found) -> Iterator[pa.RecordBatch]:
-    """``(word, toxic, clean)``: in how many texts of each class of this task ``found`` gives the word."""
+def _count_by_class(batches: Iterator[pa.RecordBatch], found, most: int = COUNTED_WORDS) -> Iterator[pa.RecordBatch]:
+    """``(word, toxic, clean)``: in how many texts of each class ``found`` gives the word.
+
+    A word comes once for about every ``most`` words counted, which bounds a
+    task's memory, so its counts are still to be added up.
+    """
     counts = Counter(), Counter()
     for batch in batches:
         for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
             counts[toxic].update(found(text.as_py()))
-    rows = [(w, counts[1][w], counts[0][w]) for w in counts[0].keys() | counts[1].keys()]
-    word, toxic, clean = zip(*rows) if rows else ((), (), ())
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(word, pa.string()), pa.array(toxic, pa.int64()), pa.array(clean, pa.int64())], names=["word", "toxic", "clean"]
-    )
+            if len(counts[0]) + len(counts[1]) >= most:
+                yield _counted(*counts)
+                counts = Counter(), Counter()
+    yield _counted(*counts)
+
+
+def _counted(clean: Counter, toxic: Counter) -> pa.RecordBatch:
+    words = list(clean.keys() | toxic.keys())
+    columns = [pa.array(words, pa.string()), *[pa.array([c[w] for w in words], pa.int64()) for c in (toxic, clean)]]
+    return pa.RecordBatch.from_arrays(columns, names=["word", "toxic", "clean"])
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
@@ -225,9 +238,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     plain = Model(weights, 1.0, 0.0, frozenset(r.word for r in harmless))
 
     @arrow_udf("double")
-    def evidence(texts: pa.Array) -> pa.Array:
-        scorer = _scorer(plain)
-        return pa.array([scorer.evidence(t.as_py()) for t in texts], pa.float64())
+    def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = Scorer(plain)
+        for texts in batches:
+            yield pa.array([scorer.evidence(t.as_py()) for t in texts], pa.float64())
 
     # At most 2 * SAMPLE_PER_CLASS pairs of numbers.
     found = sample.select(evidence("text").alias("x"), "toxic").toPandas()
@@ -250,11 +264,6 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(max(at[0], 0.05)), float(at[1])
 
 
-@lru_cache(maxsize=2)
-def _scorer(model: Model) -> Scorer:
-    return Scorer(model)
-
-
 def toxicity(text: Column, model: Model) -> Column:
     """Score of each text between 0 and 1; NULL and empty texts get that of a text without finds."""
 
