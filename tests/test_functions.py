@@ -85,6 +85,9 @@ def test_codes(spark):
     assert one(spark, text.code_text, 1, "int") == "1"
     df = spark.createDataFrame([("1.000",)], "v string")
     assert df.select(text.code_text(F.col("v").cast("decimal(18,3)"))).first()[0] == "1"
+    for code, number in {"132": 132, " 7 ": 7, "-1": -1, "1.000": 1, "2.7": 2, "1e2": 100, "x": None, "": None, None: None}.items():
+        assert one(spark, text.code_int, code, "string") == number
+    assert one(spark, text.code_int, 1.9999999, "double") == 2
 
 
 def _python_week(d: dt.date) -> int:

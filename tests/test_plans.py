@@ -1,5 +1,8 @@
 """Physical plan checks: no Python UDFs, no shuffle in cleaning, broadcast lookups."""
 
+from pyspark.sql import functions as F
+
+from tripmart.functions import clock
 from tripmart.operators import dimensions, quality
 from tripmart.plans import inputs, marts
 
@@ -27,6 +30,13 @@ def test_fact_lookups_are_broadcast(spark, small):
     assert "SortMergeJoin" not in plan
 
 
+def test_a_day_part_parses_its_clock_text_once(spark):
+    times = spark.createDataFrame([("08:15:00",), ("x",)], "t string")
+    parts = times.select(clock.day_part(clock.clock_hour(F.col("t"))).alias("part"))
+    assert [r[0] for r in parts.collect()] == ["Mattina", "Sconosciuta"]
+    assert parts._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def test_marts_aggregate_partially(spark, small):
     plan = _plan(marts.avg_total_by_pickup_zone(spark, small))
     assert "partial_avg" in plan
